@@ -66,3 +66,14 @@ def recency_days(date: Column | str, as_of) -> Column:
     micros = F.timestamp_diff("MICROSECOND", _col(date), as_of_literal(as_of))
     days = micros.cast("decimal(20,0)") / F.lit(MICROS_PER_DAY).cast("decimal(20,0)")
     return F.floor(days).cast("bigint")
+
+
+def recency_above(date: Column | str, days: int, as_of) -> Column:
+    """``recency_days(date, as_of) > days`` as one timestamp comparison.
+
+    Floored whole days exceed ``days`` exactly when the gift is at least
+    ``days + 1`` full days before ``as_of``, so the test needs no arithmetic on
+    the row.
+    """
+    cutoff = as_of_value(as_of) - dt.timedelta(days=int(days) + 1)
+    return _col(date) <= F.lit(cutoff.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")

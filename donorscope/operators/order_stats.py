@@ -42,6 +42,7 @@ class Hit:
     value: object
     below: int
     count: int
+    tie_break: object = None
 
 
 def _position_map(positions: dict[int, list[int]]):
@@ -52,18 +53,22 @@ def _position_map(positions: dict[int, list[int]]):
 
 
 def _small_select(frame: DataFrame, positions: dict[int, list[int]]) -> dict[int, dict[int, Hit]]:
-    reduced = frame.groupBy("g", "v").agg(F.count(F.lit(1)).alias("c"))
-    before = Window.partitionBy("g").orderBy("v").rowsBetween(Window.unboundedPreceding, -1)
+    """One job: reduce, then running counts per group. An optional ``v2``
+    column breaks ties in ``v`` (the order becomes ``(v, v2)``)."""
+    keys = ["v", "v2"] if "v2" in frame.columns else ["v"]
+    reduced = frame.groupBy("g", *keys).agg(F.count(F.lit(1)).alias("c"))
+    before = Window.partitionBy("g").orderBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
     reduced = reduced.withColumn("below", F.coalesce(F.sum("c").over(before), F.lit(0)))
     wanted = F.element_at(_position_map(positions), F.col("g"))
     hits = reduced.filter(F.exists(
         wanted, lambda p: (p >= F.col("below")) & (p < F.col("below") + F.col("c"))))
-    rows = hits.select("g", "v", "below", "c").collect()
+    rows = hits.select("g", *keys, "below", "c").collect()
     out: dict[int, dict[int, Hit]] = {g: {} for g in positions}
     for row in rows:
         for p in positions[row["g"]]:
             if row["below"] <= p < row["below"] + row["c"]:
-                out[row["g"]][p] = Hit(row["v"], int(row["below"]), int(row["c"]))
+                out[row["g"]][p] = Hit(row["v"], int(row["below"]), int(row["c"]),
+                                       row["v2"] if "v2" in keys else None)
     return out
 
 
@@ -87,6 +92,8 @@ def order_statistics(frame: DataFrame, positions: dict[int, list[int]], *,
             raise IndexError(f"positions {ps} out of range for {n} values in group {g}")
     if max(counts.get(g, 0) for g in positions) <= small_limit:
         return _small_select(frame, positions)
+    if "v2" in frame.columns:
+        raise ValueError("large inputs are ordered by v alone; resolve v2 among the ties")
 
     ensure_checkpoint_dir(frame.sparkSession)
     frame = frame.checkpoint(eager=True)

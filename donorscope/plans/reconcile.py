@@ -44,11 +44,17 @@ def reconcile_constituents(constituents: DataFrame, summary: DataFrame) -> DataF
 
     Keys are unique on both sides, so the join cannot multiply rows or skew.
     """
-    joined = constituents.join(reliable_summary(summary), KEY, "left")
+    # Dates are parsed on each side below the join: the join keeps the parsing
+    # in one place even when later filters are pushed through the projections.
+    parsed = constituents.withColumns({
+        "LAST_GIFT_DATE": as_timestamp(constituents, "LAST_GIFT_DATE"),
+        "FIRST_GIFT_DATE": as_timestamp(constituents, "FIRST_GIFT_DATE"),
+    })
+    joined = parsed.join(reliable_summary(summary), KEY, "left")
     replaced = {
         "TOTAL_GIFTS": F.coalesce(F.col(RELIABLE_COUNT), F.col("TOTAL_GIFTS")),
-        "LAST_GIFT_DATE": F.coalesce(F.col(RELIABLE_LAST), as_timestamp(constituents, "LAST_GIFT_DATE")),
-        "FIRST_GIFT_DATE": F.coalesce(F.col(RELIABLE_FIRST), as_timestamp(constituents, "FIRST_GIFT_DATE")),
+        "LAST_GIFT_DATE": F.coalesce(F.col(RELIABLE_LAST), F.col("LAST_GIFT_DATE")),
+        "FIRST_GIFT_DATE": F.coalesce(F.col(RELIABLE_FIRST), F.col("FIRST_GIFT_DATE")),
     }
     return joined.select(*[
         replaced[c].alias(c) if c in replaced else F.col(c) for c in constituents.columns])

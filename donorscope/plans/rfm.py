@@ -15,14 +15,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.dates import as_of_value, parse_date_text, recency_days
+from ..functions.dates import as_of_value, parse_date_text, recency_above, recency_days
 from ..functions.scoring import (QUINTILES, QuintileCut, bin_from_cut, edge_positions,
                                  edges_from_values, needed_positions)
 from ..functions.segments import MASTER_UNSCORED, PROFILE_UNSCORED, segment_label
-from ..operators.order_stats import (ACCURACY, SMALL_LIMIT, lexicographic_order_statistics,
+from ..operators.order_stats import (ACCURACY, SMALL_LIMIT,
                                      order_statistics)
+from ..operators.ranking import global_row_number
 from ..sources.tables import KEY
-from .reconcile import reconcile_constituents
+from .reconcile import RELIABLE_COUNT, RELIABLE_LAST, reconcile_constituents, reliable_summary
 
 SCORE_COLS = ["R_Score", "F_Score", "M_Score", "RFM_Score_Sum", "RFM_Segment"]
 RECENCY = "RECENCY"
@@ -79,79 +80,95 @@ def compute_cuts(population: DataFrame, *, allow_repeated_edges: bool = False,
     if n_m < 2:
         raise ScoringError(f"monetary quintiles need at least two donor amounts, found {n_m}")
     inner = [fl for _, fl, _ in edge_positions(n)[1:QUINTILES]]
-    frame = (population.select(F.lit(0).alias("g"), F.col(RECENCY).cast("double").alias("v"))
-             .unionByName(population.select(F.lit(1).alias("g"),
-                                            F.col("TOTAL_GIFTS").cast("double").alias("v")))
-             .unionByName(population.filter(F.col(SCORED_AMOUNT).isNotNull())
-                          .select(F.lit(2).alias("g"), F.col(SCORED_AMOUNT).alias("v"))))
-    hits = order_statistics(frame, {0: needed_positions(n), 1: inner, 2: needed_positions(n_m)},
-                            small_limit=small_limit, accuracy=accuracy,
-                            counts={0: n, 1: n, 2: n_m})
+    positions = {0: needed_positions(n), 1: inner, 2: needed_positions(n_m)}
+    counts = {0: n, 1: n, 2: n_m}
+    recency_v = population.select(F.lit(0).alias("g"), F.col(RECENCY).cast("double").alias("v"))
+    count_v = population.select(F.lit(1).alias("g"), F.col("TOTAL_GIFTS").cast("double").alias("v"))
+    amount_v = (population.filter(F.col(SCORED_AMOUNT).isNotNull())
+                .select(F.lit(2).alias("g"), F.col(SCORED_AMOUNT).alias("v")))
+    if max(n, n_m) <= small_limit:
+        # Small population: all three metrics, the frequency tie-break
+        # included, in one bounded selection job.
+        key = F.col(KEY).alias("v2")
+        frame = (recency_v.withColumn("v2", F.lit(0).cast("bigint"))
+                 .unionByName(population.select(F.lit(1).alias("g"),
+                                                F.col("TOTAL_GIFTS").cast("double").alias("v"), key))
+                 .unionByName(amount_v.withColumn("v2", F.lit(0).cast("bigint"))))
+        hits = order_statistics(frame, positions, small_limit=small_limit, counts=counts)
+        fvalues = {p: (int(h.value), h.tie_break) for p, h in hits[1].items()}
+    else:
+        hits = order_statistics(recency_v.unionByName(count_v).unionByName(amount_v), positions,
+                                small_limit=small_limit, accuracy=accuracy, counts=counts)
+        fvalues = _frequency_tie_breaks(population, hits[1], small_limit, accuracy)
     recency = QuintileCut(n, {p: (h.value,) for p, h in hits[0].items()})
     monetary = QuintileCut(n_m, {p: (h.value,) for p, h in hits[2].items()})
-    # Frequency order is (count, key); resolve the key among rows tied on count.
+    frequency = QuintileCut(n, fvalues)
+    if not allow_repeated_edges:
+        for name, cut in (("recency", recency), ("amount", monetary)):
+            edges = cut.edges()
+            if any(a == b for a, b in zip(edges, edges[1:])):
+                raise ScoringError(
+                    f"two quintile edges of {name} are equal ({edges}); "
+                    "too many tied values to form five distinct bins")
+    return RfmCuts(recency, frequency, monetary)
+
+
+def _frequency_tie_breaks(population: DataFrame, count_hits: dict, small_limit: int,
+                          accuracy: int) -> dict[int, tuple]:
+    """Resolve the key at each frequency position among the rows tied on its
+    gift count (a count shared by a third of all donors is just a large
+    input to the same selection)."""
     tied: dict[float, list[int]] = {}
-    for p, h in hits[1].items():
+    for p, h in count_hits.items():
         tied.setdefault(h.value, []).append(p)
     parts, pos2, counts2, first = [], {}, {}, {}
     for i, (value, ps) in enumerate(tied.items()):
-        h = hits[1][ps[0]]
+        h = count_hits[ps[0]]
         parts.append(population.filter(F.col("TOTAL_GIFTS") == F.lit(int(value)))
                      .select(F.lit(i).alias("g"), F.col(KEY).alias("v")))
         pos2[i] = [p - h.below for p in ps]
         counts2[i] = h.count
         first[i] = (int(value), h.below, ps)
-    frame2 = parts[0]
+    frame = parts[0]
     for part in parts[1:]:
-        frame2 = frame2.unionByName(part)
-    keys = order_statistics(frame2, pos2, small_limit=small_limit, accuracy=accuracy,
-                            counts=counts2)
-    fvalues = {}
+        frame = frame.unionByName(part)
+    keys = order_statistics(frame, pos2, small_limit=small_limit, accuracy=accuracy, counts=counts2)
+    out = {}
     for i, (value, below, ps) in first.items():
         for p in ps:
-            fvalues[p] = (value, keys[i][p - below].value)
-    frequency = QuintileCut(n, fvalues)
-    if not allow_repeated_edges:
-        for name, cut in (("recency", recency), ("amount", monetary)):
-            edges = cut.edges()
-            if any(a == b for a, b in zip(edges, edges[1:])):
-                raise ScoringError(
-                    f"two quintile edges of {name} are equal ({edges}); "
-                    "too many tied values to form five distinct bins")
-    return cuts_fixed(recency, frequency, monetary)
+            out[p] = (value, keys[i][p - below].value)
+    return out
 
 
-def cuts_fixed(recency: QuintileCut, frequency: QuintileCut, monetary: QuintileCut) -> RfmCuts:
-    return RfmCuts(recency, frequency, monetary)
-
+def score_columns(date_col: str, as_of, cuts: RfmCuts, count_col: str = "TOTAL_GIFTS",
+                  amount_col: str = "TOTAL_GIFT_AMOUNT") -> dict[str, Column]:
+    """R, F and M for every row, 0 where unscored.
 
-def score_columns(date_col: str, as_of, cuts: RfmCuts, unscored_label: str,
-                  count_col: str = "TOTAL_GIFTS", amount_col: str = "TOTAL_GIFT_AMOUNT"
-                  ) -> dict[str, Column]:
-    """R, F, M, their sum and the segment for every row, 0 where unscored."""
+    Plain comparisons against the cut points: one projection, no join.
+    """
     scored = is_scored(count_col, date_col)
-    rec = recency_days(F.col(date_col), as_of)
-    r = F.when(scored, F.lit(QUINTILES + 1) - bin_from_cut([rec], cuts.recency)).otherwise(0)
+    r_bin = F.lit(1)
+    for (t,) in cuts.recency.thresholds():
+        r_bin = r_bin + F.when(recency_above(date_col, int(t), as_of), 1).otherwise(0)
+    r = F.when(scored, F.lit(QUINTILES + 1) - r_bin).otherwise(0)
     f = F.when(scored, bin_from_cut([F.col(count_col), F.col(KEY)], cuts.frequency)).otherwise(0)
     m = F.when(scored & amount_is_valid(F.col(amount_col)),
                bin_from_cut([F.col(amount_col)], cuts.monetary)).otherwise(0)
-    r, f, m = r.cast("int"), f.cast("int"), m.cast("int")
-    return {
-        "R_Score": r,
-        "F_Score": f,
-        "M_Score": m,
-        "RFM_Score_Sum": (r + f + m).cast("int"),
-        "RFM_Segment": segment_label(F.col(count_col), r, f, m, unscored_label),
-    }
+    return {"R_Score": r.cast("int"), "F_Score": f.cast("int"), "M_Score": m.cast("int")}
+
+
+def sum_and_segment(count_col: str, unscored_label: str, prefix: str = "") -> dict[str, Column]:
+    """Score sum and segment label from already computed score columns."""
+    r, f, m = (F.col(prefix + c) for c in ("R_Score", "F_Score", "M_Score"))
+    return {prefix + "RFM_Score_Sum": (r + f + m).cast("int"),
+            prefix + "RFM_Segment": segment_label(F.col(count_col), r, f, m, unscored_label)}
 
 
 def with_scores(df: DataFrame, date_col: str, as_of, cuts: RfmCuts, unscored_label: str) -> DataFrame:
-    cols = score_columns(date_col, as_of, cuts, unscored_label)
-    # Segment rules read the three scores, so compute them first, then label.
-    out = df.withColumns({k: cols[k] for k in ("R_Score", "F_Score", "M_Score")})
-    out = out.withColumn("RFM_Score_Sum", (F.col("R_Score") + F.col("F_Score") + F.col("M_Score")).cast("int"))
-    return out.withColumn("RFM_Segment", segment_label(
-        F.col("TOTAL_GIFTS"), F.col("R_Score"), F.col("F_Score"), F.col("M_Score"), unscored_label))
+    """Append R, F, M, then their sum and the segment (two small projections,
+    so the segment rules read the scores instead of re-deriving them)."""
+    scored = df.withColumns(score_columns(date_col, as_of, cuts))
+    return scored.withColumns(sum_and_segment("TOTAL_GIFTS", unscored_label))
 
 
 def master_cuts(reconciled: DataFrame, as_of, **kw) -> RfmCuts:
@@ -219,3 +236,48 @@ def quintile_edges(constituents: DataFrame, summary: DataFrame, as_of=None, **kw
     spark = constituents.sparkSession
     return spark.createDataFrame(quintile_edge_rows(cuts),
                                  "metric string, k int, edge double, n_values bigint")
+
+
+def profile_and_master(constituents: DataFrame, summary: DataFrame, as_of=None, **kw) -> DataFrame:
+    """Key plus both jobs' scores side by side, from one scan and one join.
+
+    Since scores are projections against cut points, both jobs can be scored
+    on the same joined row: no second pass over the constituents and no join
+    between the two outputs.
+    """
+    as_of = as_of_value(as_of)
+    reconciled = reconcile_constituents(constituents, summary)
+    m_cuts = master_cuts(reconciled, as_of, **kw)
+    parsed = profile_dates(constituents)
+    p_cuts = compute_cuts(scoring_population(parsed, PROFILE_DATE, as_of), **kw)
+    profile_side = constituents.select(
+        KEY, "TOTAL_GIFTS", "TOTAL_GIFT_AMOUNT",
+        parse_date_text("LAST_GIFT_DATE").alias("_LAST"),
+        parse_date_text("LAST_GIFT_DATE_TRANS").alias("_TRANS"))
+    joined = profile_side.join(reliable_summary(summary), KEY, "left").select(
+        KEY, "TOTAL_GIFTS", "TOTAL_GIFT_AMOUNT",
+        F.coalesce("_TRANS", "_LAST").alias(PROFILE_DATE),
+        F.coalesce(F.col(RELIABLE_COUNT), F.col("TOTAL_GIFTS")).alias("_M_GIFTS"),
+        F.coalesce(F.col(RELIABLE_LAST), F.col("_LAST")).alias("_M_DATE"))
+    prof = {"p_" + k: v for k, v in score_columns(PROFILE_DATE, as_of, p_cuts).items()}
+    mast = {"m_" + k: v for k, v in score_columns("_M_DATE", as_of, m_cuts, count_col="_M_GIFTS").items()}
+    scored = joined.withColumns({**prof, **mast})
+    scored = scored.withColumns({**sum_and_segment("TOTAL_GIFTS", PROFILE_UNSCORED, "p_"),
+                                 **sum_and_segment("_M_GIFTS", MASTER_UNSCORED, "m_")})
+    return scored.select(
+        KEY, F.col("p_RFM_Segment").alias("profile_segment"), F.col("p_RFM_Score_Sum").alias("profile_sum"),
+        F.col("m_RFM_Segment").alias("master_segment"), F.col("m_RFM_Score_Sum").alias("master_sum"))
+
+
+def frequency_rank(constituents: DataFrame, summary: DataFrame, as_of=None,
+                   num_partitions: int | None = None) -> DataFrame:
+    """Row number of each scored master donor ordered by corrected count, then key.
+
+    Distributed: range partitions over the full (count, key) order, see
+    ``operators.ranking.global_row_number``.
+    """
+    as_of = as_of_value(as_of)
+    population = scoring_population(reconcile_constituents(constituents, summary),
+                                    "LAST_GIFT_DATE", as_of).select(KEY, "TOTAL_GIFTS")
+    return global_row_number(population, ["TOTAL_GIFTS", KEY], "frequency_rank",
+                             num_partitions=num_partitions)
