@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from .functions.dates import DEFAULT_AS_OF
-from .plans import audits, reconcile, reports, rfm
+from .plans import audits, gifts, reconcile, reports, rfm
 from .session import run_folder
 from .sources.sinks import write_and_read_back
 from .sources.tables import (read_constituents, read_gift_summary, read_gifts,
@@ -126,3 +126,98 @@ def orphan_summary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconciliation_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.reconciliation_changes(*_profile_inputs(spark, data_dir))
+
+
+# ---- gift lines ----------------------------------------------------------------
+
+def gift_intake_current(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current gift table: collapse double imports, apply corrections; written out."""
+    current = gifts.gift_intake_current(gifts_table(spark, data_dir))
+    return write_and_read_back(current, run_folder(spark, "gift_intake_current"))
+
+
+def gift_summary_from_gifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The per-constituent gift summary from current lines; written out."""
+    summary = gifts.gift_summary_from_gifts(gifts_table(spark, data_dir))
+    return write_and_read_back(summary, run_folder(spark, "gift_summary_from_gifts"))
+
+
+def rfm_master_from_gifts(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Whole chain from raw lines: build and write the summary, then the master table."""
+    constituents = constituents_table(spark, data_dir)
+    require_unique_keys({"constituents": constituents})
+    summary = gift_summary_from_gifts(spark, data_dir)
+    master = rfm.rfm_master(constituents, summary, as_of)
+    return write_and_read_back(master, run_folder(spark, "rfm_master_from_gifts"))
+
+
+def duplicate_gift_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return gifts.duplicate_gift_lines(gifts_table(spark, data_dir))
+
+
+def fund_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return gifts.fund_totals(gifts_table(spark, data_dir))
+
+
+def gift_size_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    return gifts.gift_size_bands(gifts_table(spark, data_dir))
+
+
+def monthly_giving_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    return gifts.monthly_giving_by_type(gifts_table(spark, data_dir))
+
+
+def campaign_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return gifts.campaign_performance(gifts_table(spark, data_dir))
+
+
+def donor_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    return gifts.donor_lifetime_value(gifts_table(spark, data_dir))
+
+
+def donor_retention_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return gifts.donor_retention_by_year(gifts_table(spark, data_dir))
+
+
+def first_gift_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return gifts.first_gift_cohorts(gifts_table(spark, data_dir))
+
+
+def giving_streaks(spark: SparkSession, data_dir: str, year: int = 2025) -> DataFrame:
+    return gifts.giving_streaks(gifts_table(spark, data_dir), year)
+
+
+def lapsed_reactivations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return gifts.lapsed_reactivations(gifts_table(spark, data_dir))
+
+
+def pledge_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+    return gifts.pledge_balances(gifts_table(spark, data_dir))
+
+
+def recurring_donor_status(spark: SparkSession, data_dir: str, as_of: str = "2026-01-01") -> DataFrame:
+    return gifts.recurring_donor_status(gifts_table(spark, data_dir), as_of)
+
+
+def rolling_12m_donors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return gifts.rolling_12m_donors(gifts_table(spark, data_dir))
+
+
+def top_donors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return gifts.top_donors(gifts_table(spark, data_dir), constituents_table(spark, data_dir))
+
+
+def giving_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    return gifts.giving_concentration(gifts_table(spark, data_dir))
+
+
+def entry_lag_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return gifts.entry_lag_by_month(gifts_table(spark, data_dir))
+
+
+def gift_amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return gifts.gift_amount_outliers(gifts_table(spark, data_dir))
+
+
+def profile_vs_gifts_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return gifts.profile_vs_gifts_audit(constituents_table(spark, data_dir), gifts_table(spark, data_dir))
