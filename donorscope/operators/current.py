@@ -16,24 +16,28 @@ GIFT_KEY = "GIFT_ID"
 POSTED = "ENTERED_AT"
 
 
-def current_gifts(lines: DataFrame, with_line_count: bool = False) -> DataFrame:
-    """The latest-entered line of every GIFT_ID, all columns kept as they are.
-
-    ``with_line_count`` adds ``n_lines``, the raw lines seen for the gift
-    (copies included).
+def current_gifts(lines: DataFrame, columns: list[str] | None = None,
+                  with_line_count: bool = False) -> DataFrame:
+    """The latest-entered line of every GIFT_ID.
+
+    ``columns`` limits the kept columns (GIFT_ID and ENTERED_AT always stay),
+    so the scan reads only what the caller uses. ``with_line_count`` adds
+    ``n_lines``, the raw lines seen for the gift, copies included.
+
+    Each column is ``max_by(column, ENTERED_AT)``: lines tied on ENTERED_AT are
+    identical copies, so the per-column picks always come from one line. With
+    fixed-width columns (keys, dates, amounts) this is a hash aggregate whose
+    partial step combines a gift's lines map-side (and which Spark skips by
+    itself when most gifts have a single line).
     """
-    others = [c for c in lines.columns if c not in (GIFT_KEY, POSTED)]
-    # max over a struct compares ENTERED_AT first: the latest line wins, and
-    # lines tied on it are identical copies.
-    latest = F.max(F.struct(F.col(POSTED), *[F.col(c) for c in others])).alias("_latest")
-    aggs = [latest] + ([F.count(F.lit(1)).alias("n_lines")] if with_line_count else [])
-    grouped = lines.groupBy(GIFT_KEY).agg(*aggs)
-    cols = [F.col(GIFT_KEY)] + [F.col(f"_latest.{c}").alias(c) for c in others] + \
-           [F.col(f"_latest.{POSTED}").alias(POSTED)]
-    ordered = {c: col for c, col in zip([GIFT_KEY] + others + [POSTED], cols)}
-    out = grouped.select(*[ordered[c] for c in lines.columns],
-                         *(["n_lines"] if with_line_count else []))
-    return out
+    keep = [c for c in (columns or lines.columns) if c not in (GIFT_KEY, POSTED)]
+    aggs = [F.max_by(F.col(c), F.col(POSTED)).alias(c) for c in keep]
+    aggs.append(F.max(POSTED).alias(POSTED))
+    if with_line_count:
+        aggs.append(F.count(F.lit(1)).alias("n_lines"))
+    grouped = lines.select(GIFT_KEY, POSTED, *keep).groupBy(GIFT_KEY).agg(*aggs)
+    order = [c for c in lines.columns if c in keep or c in (GIFT_KEY, POSTED)]
+    return grouped.select(*order, *(["n_lines"] if with_line_count else []))
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:

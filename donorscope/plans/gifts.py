@@ -34,7 +34,7 @@ def gift_summary_from_gifts(lines: DataFrame) -> DataFrame:
     The aggregate combines map-side, so a donor with a tenth of all lines
     costs one partial row per partition.
     """
-    cur = current_gifts(lines).filter(F.col(CID).isNotNull())
+    cur = current_gifts(lines, [CID, DATE, AMOUNT]).filter(F.col(CID).isNotNull())
     return cur.groupBy(CID).agg(
         F.count(F.lit(1)).alias("TOTAL_GIFTS"),
         F.max(DATE).alias("MOST_RECENT_GIFT"),
@@ -60,7 +60,7 @@ def duplicate_gift_lines(lines: DataFrame) -> DataFrame:
 
 def fund_totals(lines: DataFrame) -> DataFrame:
     """Per fund: gifts, distinct donors, net and reversed amounts, date span."""
-    cur = current_gifts(lines)
+    cur = current_gifts(lines, ["FUND_CODE", CID, DATE, AMOUNT])
     return cur.groupBy("FUND_CODE").agg(
         F.count(F.lit(1)).alias("gifts"),
         F.count_distinct(CID).alias("donors"),
@@ -80,7 +80,7 @@ def size_band(amount: str = AMOUNT):
 
 def gift_size_bands(lines: DataFrame) -> DataFrame:
     """Current gifts, donors and amount per gift size band."""
-    cur = current_gifts(lines).withColumn("band", size_band())
+    cur = current_gifts(lines, [CID, AMOUNT]).withColumn("band", size_band())
     return cur.groupBy("band").agg(
         F.count(F.lit(1)).alias("gifts"),
         F.count_distinct(CID).alias("donors"),
@@ -89,7 +89,7 @@ def gift_size_bands(lines: DataFrame) -> DataFrame:
 
 def monthly_giving_by_type(lines: DataFrame) -> DataFrame:
     """Current gifts, donors and amount per calendar month and normalized type."""
-    cur = (current_gifts(lines).filter(F.col(DATE).isNotNull())
+    cur = (current_gifts(lines, [CID, DATE, AMOUNT, "GIFT_TYPE"]).filter(F.col(DATE).isNotNull())
            .select(month_text().alias("month"), gift_type().alias("gift_type"), CID, AMOUNT))
     return cur.groupBy("month", "gift_type").agg(
         F.count(F.lit(1)).alias("gifts"),
@@ -104,7 +104,7 @@ def campaign_performance(lines: DataFrame) -> DataFrame:
     earliest day comes from a per-donor reduction to distinct (day, campaign)
     pairs, which the calendar bounds, so no donor's lines meet in one window.
     """
-    cur = current_gifts(lines)
+    cur = current_gifts(lines, [CID, DATE, AMOUNT, "CAMPAIGN_CODE"])
     stats = cur.filter(F.col("CAMPAIGN_CODE").isNotNull()).groupBy("CAMPAIGN_CODE").agg(
         F.count(F.lit(1)).alias("gifts"),
         F.count_distinct(CID).alias("donors"),
@@ -123,7 +123,7 @@ def campaign_performance(lines: DataFrame) -> DataFrame:
 
 def donor_lifetime_value(lines: DataFrame) -> DataFrame:
     """Per constituent: gifts, net amount, first/last gift, active years, amount per year."""
-    cur = current_gifts(lines).filter(F.col(CID).isNotNull())
+    cur = current_gifts(lines, [CID, DATE, AMOUNT]).filter(F.col(CID).isNotNull())
     per = cur.groupBy(CID).agg(
         F.count(F.lit(1)).alias("gifts"),
         F.sum(AMOUNT).alias("net_amount"),
@@ -137,7 +137,7 @@ def donor_lifetime_value(lines: DataFrame) -> DataFrame:
 
 def _donor_years(lines: DataFrame) -> DataFrame:
     """Distinct (donor, year) with a counted gift, and the year's counted amount."""
-    cur = current_gifts(lines).filter(is_counted())
+    cur = current_gifts(lines, [CID, DATE, AMOUNT]).filter(is_counted())
     return cur.groupBy(CID, F.year(DATE).alias("year")).agg(F.sum(AMOUNT).alias("amount"))
 
 
@@ -199,7 +199,8 @@ def lapsed_reactivations(lines: DataFrame) -> DataFrame:
 
 def pledge_balances(lines: DataFrame) -> DataFrame:
     """Pledged, paid and outstanding pledge amounts per constituent."""
-    cur = current_gifts(lines).filter(F.col(CID).isNotNull()).withColumn("_type", gift_type())
+    cur = (current_gifts(lines, [CID, AMOUNT, "GIFT_TYPE"]).filter(F.col(CID).isNotNull())
+           .withColumn("_type", gift_type()))
     pledge = cur.filter(F.col("_type").isin("Pledge", "Pledge Payment"))
     zero = F.lit(0).cast("decimal(28,2)")
     per = pledge.groupBy(CID).agg(
@@ -211,7 +212,7 @@ def pledge_balances(lines: DataFrame) -> DataFrame:
 def recurring_donor_status(lines: DataFrame, as_of=None, active_days: int = 45) -> DataFrame:
     """Recurring givers: first and latest recurring gift, months given, status at ``as_of``."""
     as_of_date = as_of_value(as_of or "2026-01-01").date()
-    cur = current_gifts(lines).filter(
+    cur = current_gifts(lines, [CID, DATE, AMOUNT, "GIFT_TYPE"]).filter(
         (gift_type() == "Recurring") & F.col(CID).isNotNull() & (F.col(AMOUNT) > 0)
         & (F.col(DATE) <= F.lit(as_of_date)))
     per = cur.groupBy(CID).agg(
@@ -234,7 +235,7 @@ def rolling_12m_donors(lines: DataFrame) -> DataFrame:
     distinct count, fully parallel. Monthly amounts roll up over the small
     per-month table.
     """
-    cur = current_gifts(lines).filter(is_counted())
+    cur = current_gifts(lines, [CID, DATE, AMOUNT]).filter(is_counted())
     donor_months = cur.groupBy(CID, _month_index(F.col(DATE)).alias("m")).agg(
         F.sum(AMOUNT).alias("amount"))
     months = donor_months.groupBy("m").agg(
@@ -250,7 +251,7 @@ def rolling_12m_donors(lines: DataFrame) -> DataFrame:
 
 
 def _donor_net(lines: DataFrame) -> DataFrame:
-    cur = current_gifts(lines).filter(F.col(CID).isNotNull())
+    cur = current_gifts(lines, [CID, AMOUNT]).filter(F.col(CID).isNotNull())
     return cur.groupBy(CID).agg(F.sum(AMOUNT).alias("net_amount"),
                                 F.count(F.lit(1)).alias("gifts"))
 
@@ -324,7 +325,7 @@ def gift_amount_outliers(lines: DataFrame, min_gifts: int = 5, factor: int = 10)
     stays compact; the per-donor statistics join back on the donor key (AQE
     splits a skewed donor's partition).
     """
-    pos = (current_gifts(lines).filter(F.col(CID).isNotNull() & (F.col(AMOUNT) > 0))
+    pos = (current_gifts(lines, [CID, AMOUNT]).filter(F.col(CID).isNotNull() & (F.col(AMOUNT) > 0))
            .select("GIFT_ID", CID, AMOUNT))
     med = (pos.groupBy(CID).agg(F.count(F.lit(1)).alias("_n"),
                                 F.percentile(F.col(AMOUNT).cast("double"), 0.5).alias("donor_median"))
@@ -340,7 +341,7 @@ def gift_amount_outliers(lines: DataFrame, min_gifts: int = 5, factor: int = 10)
 
 def profile_vs_gifts_audit(constituents: DataFrame, lines: DataFrame) -> DataFrame:
     """Constituents whose recorded gift count or lifetime amount disagrees with current gifts."""
-    cur = current_gifts(lines).filter(F.col(CID).isNotNull())
+    cur = current_gifts(lines, [CID, AMOUNT]).filter(F.col(CID).isNotNull())
     per = cur.groupBy(CID).agg(F.count(F.lit(1)).alias("gift_count"),
                                F.coalesce(F.sum(AMOUNT), F.lit(0).cast("decimal(28,2)")).alias("gift_amount"))
     prof = constituents.select(
