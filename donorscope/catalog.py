@@ -12,11 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from .functions.dates import DEFAULT_AS_OF
-from .plans import audits, gifts, reconcile, reports, rfm
+from .plans import audits, gifts, matching, reconcile, reports, rfm, validation
 from .session import run_folder
-from .sources.sinks import write_and_read_back
-from .sources.tables import (read_constituents, read_gift_summary, read_gifts,
-                             require_unique_keys, table_path)
+from .sources import csv
+from .sources.sinks import write_and_read_back, write_table
+from .sources.tables import (CONSTITUENTS_SCHEMA, KEY, read_constituents, read_gift_summary,
+                             read_gifts, require_unique_keys, table_path)
 
 
 def constituents_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -221,3 +222,65 @@ def gift_amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_vs_gifts_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return gifts.profile_vs_gifts_audit(constituents_table(spark, data_dir), gifts_table(spark, data_dir))
+
+
+# ---- intake checks ----------------------------------------------------------------
+
+def _split_and_write(checked: DataFrame, name: str) -> tuple[str, str]:
+    """Write clean rows to a validated table and problem rows to a quarantine table."""
+    folder = run_folder(spark_of(checked), name)
+    write_table(validation.clean_rows(checked), f"{folder}/validated")
+    write_table(validation.quarantined_rows(checked), f"{folder}/quarantine")
+    return f"{folder}/validated", f"{folder}/quarantine"
+
+
+def spark_of(df: DataFrame) -> SparkSession:
+    return df.sparkSession
+
+
+def constituent_intake_validation(spark: SparkSession, data_dir: str,
+                                  as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Check the constituent export; write validated and quarantined rows; list problems."""
+    checked = validation.constituent_problems(constituents_table(spark, data_dir), as_of)
+    _, quarantine = _split_and_write(checked, "constituent_intake_validation")
+    return validation.problem_list(spark.read.parquet(quarantine), [KEY])
+
+
+def gift_summary_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the gift summary; quarantine problem rows (the summary itself passes on unchanged)."""
+    checked = validation.summary_problems(gift_summary_table(spark, data_dir),
+                                          constituents_table(spark, data_dir))
+    folder = run_folder(spark, "gift_summary_validation")
+    write_table(validation.quarantined_rows(checked), f"{folder}/quarantine")
+    return validation.problem_list(spark.read.parquet(f"{folder}/quarantine"), [KEY])
+
+
+def gift_intake_validation(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Check raw gift lines; clean lines go on to the current gift table, problem lines to quarantine."""
+    checked = validation.gift_line_problems(gifts_table(spark, data_dir),
+                                            constituents_table(spark, data_dir), as_of)
+    folder = run_folder(spark, "gift_intake_validation")
+    write_table(validation.quarantined_rows(checked), f"{folder}/quarantine")
+    clean = validation.clean_rows(checked).drop("copies")
+    write_table(gifts.gift_intake_current(clean), f"{folder}/current_gifts")
+    return validation.problem_list(spark.read.parquet(f"{folder}/quarantine"),
+                                   ["GIFT_ID", "ENTERED_AT"], with_value=False, extra=["copies"])
+
+
+def name_match_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    return matching.name_match_groups(constituents_table(spark, data_dir))
+
+
+# ---- CSV exchange ---------------------------------------------------------------------
+
+def constituents_from_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The constituent export read from CSV text with the declared schema and null tokens."""
+    return csv.read_csv_typed(spark, path, CONSTITUENTS_SCHEMA)
+
+
+def master_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the master table as a CSV folder and return what reads back from it."""
+    master = master_table(spark, data_dir)
+    folder = run_folder(spark, "master_csv_export")
+    csv.write_csv(master, folder)
+    return csv.read_csv_export(spark, folder, master.schema)

@@ -82,22 +82,15 @@ def compute_cuts(population: DataFrame, *, allow_repeated_edges: bool = False,
     inner = [fl for _, fl, _ in edge_positions(n)[1:QUINTILES]]
     positions = {0: needed_positions(n), 1: inner, 2: needed_positions(n_m)}
     counts = {0: n, 1: n, 2: n_m}
-    recency_v = population.select(F.lit(0).alias("g"), F.col(RECENCY).cast("double").alias("v"))
-    count_v = population.select(F.lit(1).alias("g"), F.col("TOTAL_GIFTS").cast("double").alias("v"))
-    amount_v = (population.filter(F.col(SCORED_AMOUNT).isNotNull())
-                .select(F.lit(2).alias("g"), F.col(SCORED_AMOUNT).alias("v")))
     if max(n, n_m) <= small_limit:
         # Small population: all three metrics, the frequency tie-break
-        # included, in one bounded selection job.
-        key = F.col(KEY).alias("v2")
-        frame = (recency_v.withColumn("v2", F.lit(0).cast("bigint"))
-                 .unionByName(population.select(F.lit(1).alias("g"),
-                                                F.col("TOTAL_GIFTS").cast("double").alias("v"), key))
-                 .unionByName(amount_v.withColumn("v2", F.lit(0).cast("bigint"))))
+        # included, in one bounded selection job over one pass of the
+        # population (each row fans out to its three metric values).
+        frame = _metric_values(population, with_tie_break=True)
         hits = order_statistics(frame, positions, small_limit=small_limit, counts=counts)
         fvalues = {p: (int(h.value), h.tie_break) for p, h in hits[1].items()}
     else:
-        hits = order_statistics(recency_v.unionByName(count_v).unionByName(amount_v), positions,
+        hits = order_statistics(_metric_values(population, with_tie_break=False), positions,
                                 small_limit=small_limit, accuracy=accuracy, counts=counts)
         fvalues = _frequency_tie_breaks(population, hits[1], small_limit, accuracy)
     recency = QuintileCut(n, {p: (h.value,) for p, h in hits[0].items()})
@@ -113,6 +106,22 @@ def compute_cuts(population: DataFrame, *, allow_repeated_edges: bool = False,
     return RfmCuts(recency, frequency, monetary)
 
 
+def _metric_values(population: DataFrame, with_tie_break: bool) -> DataFrame:
+    """Long form (g, v[, v2]) of the three metrics: 0 recency, 1 gift count
+    (tie-broken by key when asked), 2 scoreable amount (rows without one drop)."""
+    zero = F.lit(0).cast("bigint")
+
+    def fields(g: int, v: Column, v2: Column) -> Column:
+        return F.struct(F.lit(g).alias("g"), v.cast("double").alias("v"), v2.alias("v2"))
+
+    values = F.array(fields(0, F.col(RECENCY), zero),
+                     fields(1, F.col("TOTAL_GIFTS"), F.col(KEY) if with_tie_break else zero),
+                     fields(2, F.col(SCORED_AMOUNT), zero))
+    long = (population.select(F.explode(values).alias("m"))
+            .select("m.g", "m.v", "m.v2").filter(F.col("v").isNotNull()))
+    return long if with_tie_break else long.drop("v2")
+
+
 def _frequency_tie_breaks(population: DataFrame, count_hits: dict, small_limit: int,
                           accuracy: int) -> dict[int, tuple]:
     """Resolve the key at each frequency position among the rows tied on its
