@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from .functions.dates import DEFAULT_AS_OF
-from .plans import audits, gifts, matching, reconcile, reports, rfm, validation
+from .plans import approx, audits, gifts, history, matching, reconcile, reports, rfm, validation
 from .session import run_folder
 from .sources import csv
 from .sources.sinks import write_and_read_back, write_table
@@ -77,6 +77,53 @@ def frequency_rank(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_O
     return rfm.frequency_rank(*_profile_inputs(spark, data_dir), as_of)
 
 
+def rfm_scores_by_type(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return rfm.rfm_scores_by_type(*_profile_inputs(spark, data_dir), as_of)
+
+
+# ---- approximate answers -------------------------------------------------------
+
+def approx_quantile_edges(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return approx.approx_quantile_edges(*_profile_inputs(spark, data_dir), as_of)
+
+
+def approx_rfm_scores(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return approx.approx_rfm_scores(*_profile_inputs(spark, data_dir), as_of)
+
+
+def approx_donors_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_donors_by_month(gifts_table(spark, data_dir))
+
+
+def heavy_hitter_donors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.heavy_hitter_donors(gifts_table(spark, data_dir))
+
+
+def approx_median_gift_by_fund(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_median_gift_by_fund(gifts_table(spark, data_dir))
+
+
+def approx_segment_sizes(spark: SparkSession, data_dir: str, fraction: float = 0.01) -> DataFrame:
+    return approx.approx_segment_sizes(master_table(spark, data_dir), fraction)
+
+
+# ---- year-end history ------------------------------------------------------------
+
+def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Segment moves from the 2024 year-end run to the 2025 one, scored from gift lines."""
+    constituents = constituents_table(spark, data_dir)
+    require_unique_keys({"constituents": constituents})
+    return history.segment_migration(constituents, gifts_table(spark, data_dir))
+
+
+def segment_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Segment history over the 2021 to 2025 year-end runs; each version written out."""
+    constituents = constituents_table(spark, data_dir)
+    require_unique_keys({"constituents": constituents})
+    return history.segment_history(spark, constituents, gifts_table(spark, data_dir),
+                                   run_folder(spark, "segment_history"))
+
+
 # ---- reports over the master table -----------------------------------------
 
 def segment_size_report(spark: SparkSession, data_dir: str) -> DataFrame:

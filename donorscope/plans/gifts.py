@@ -34,7 +34,12 @@ def gift_summary_from_gifts(lines: DataFrame) -> DataFrame:
     The aggregate combines map-side, so a donor with a tenth of all lines
     costs one partial row per partition.
     """
-    cur = current_gifts(lines, [CID, DATE, AMOUNT]).filter(F.col(CID).isNotNull())
+    return summarize_current(current_gifts(lines, [CID, DATE, AMOUNT]))
+
+
+def summarize_current(current: DataFrame) -> DataFrame:
+    """The per-constituent summary of already current gift rows."""
+    cur = current.filter(F.col(CID).isNotNull())
     return cur.groupBy(CID).agg(
         F.count(F.lit(1)).alias("TOTAL_GIFTS"),
         F.max(DATE).alias("MOST_RECENT_GIFT"),

@@ -290,3 +290,114 @@ def frequency_rank(constituents: DataFrame, summary: DataFrame, as_of=None,
                                     "LAST_GIFT_DATE", as_of).select(KEY, "TOTAL_GIFTS")
     return global_row_number(population, ["TOTAL_GIFTS", KEY], "frequency_rank",
                              num_partitions=num_partitions)
+
+
+def frequency_cut(population: DataFrame, n: int, *, small_limit: int = SMALL_LIMIT,
+                  accuracy: int = ACCURACY) -> QuintileCut:
+    """Exact (gift count, key) order statistics of the frequency order alone."""
+    inner = [fl for _, fl, _ in edge_positions(n)[1:QUINTILES]]
+    if n <= small_limit:
+        frame = population.select(F.lit(1).alias("g"), F.col("TOTAL_GIFTS").cast("double").alias("v"),
+                                  F.col(KEY).alias("v2"))
+        hits = order_statistics(frame, {1: inner}, small_limit=small_limit, counts={1: n})[1]
+        return QuintileCut(n, {p: (int(h.value), h.tie_break) for p, h in hits.items()})
+    frame = population.select(F.lit(1).alias("g"), F.col("TOTAL_GIFTS").cast("double").alias("v"))
+    hits = order_statistics(frame, {1: inner}, small_limit=small_limit, accuracy=accuracy,
+                            counts={1: n})[1]
+    return QuintileCut(n, _frequency_tie_breaks(population, hits, small_limit, accuracy))
+
+
+def _group_condition(column: str, value) -> Column:
+    return F.col(column).isNull() if value is None else F.col(column) == F.lit(value)
+
+
+def compute_group_cuts(population: DataFrame, group_col: str, *, small_limit: int = SMALL_LIMIT,
+                       accuracy: int = ACCURACY) -> dict[object, RfmCuts]:
+    """Quintile cuts per value of ``group_col`` (null is its own group).
+
+    All groups and all three metrics are resolved in one batched selection
+    (group g, metric j becomes selection group 3g + j), so a group holding
+    most donors is just a larger input to the same jobs, never one task.
+    Groups with fewer than two donors or amounts, or with two equal edges of
+    recency or amount, are left out of the result.
+    """
+    sizes = population.groupBy(group_col).agg(F.count(F.lit(1)).alias("n"),
+                                              F.count(SCORED_AMOUNT).alias("n_m")).collect()
+    groups = [(row[group_col], int(row["n"]), int(row["n_m"])) for row in sizes
+              if row["n"] >= 2 and row["n_m"] >= 2]
+    if not groups:
+        return {}
+    index = F.lit(None).cast("int")
+    for i, (value, _, _) in reversed(list(enumerate(groups))):
+        index = F.when(_group_condition(group_col, value), F.lit(i)).otherwise(index)
+    positions, counts = {}, {}
+    for i, (_, n, n_m) in enumerate(groups):
+        positions[3 * i] = needed_positions(n)
+        positions[3 * i + 1] = [fl for _, fl, _ in edge_positions(n)[1:QUINTILES]]
+        positions[3 * i + 2] = needed_positions(n_m)
+        counts.update({3 * i: n, 3 * i + 1: n, 3 * i + 2: n_m})
+    small = max(counts.values()) <= small_limit
+    zero = F.lit(0).cast("bigint")
+    gi = F.col("_gi") * 3
+
+    def fields(j: int, v: Column, v2: Column) -> Column:
+        return F.struct((gi + j).alias("g"), v.cast("double").alias("v"), v2.alias("v2"))
+
+    values = F.array(fields(0, F.col(RECENCY), zero),
+                     fields(1, F.col("TOTAL_GIFTS"), F.col(KEY) if small else zero),
+                     fields(2, F.col(SCORED_AMOUNT), zero))
+    frame = (population.withColumn("_gi", index).filter(F.col("_gi").isNotNull())
+             .select(F.explode(values).alias("m")).select("m.g", "m.v", "m.v2")
+             .filter(F.col("v").isNotNull()))
+    if not small:
+        frame = frame.drop("v2")
+    hits = order_statistics(frame, positions, small_limit=small_limit, accuracy=accuracy,
+                            counts=counts)
+    out = {}
+    for i, (value, n, n_m) in enumerate(groups):
+        if small:
+            fvalues = {p: (int(h.value), h.tie_break) for p, h in hits[3 * i + 1].items()}
+        else:
+            fvalues = _frequency_tie_breaks(population.filter(_group_condition(group_col, value)),
+                                            hits[3 * i + 1], small_limit, accuracy)
+        cuts = RfmCuts(QuintileCut(n, {p: (h.value,) for p, h in hits[3 * i].items()}),
+                       QuintileCut(n, fvalues),
+                       QuintileCut(n_m, {p: (h.value,) for p, h in hits[3 * i + 2].items()}))
+        if all(a != b for cut in (cuts.recency, cuts.monetary)
+               for a, b in zip(cut.edges(), cut.edges()[1:])):
+            out[value] = cuts
+    return out
+
+
+def rfm_scores_by_type(constituents: DataFrame, summary: DataFrame, as_of=None, **kw) -> DataFrame:
+    """Master-job donors scored against peers of the same constituent type.
+
+    The type is trimmed and lower-cased; null is a group of its own. Scores
+    are comparisons against each group's cut points, picked per row by a
+    CASE over the (few) types, so scoring is one projection of the population.
+    """
+    as_of = as_of_value(as_of)
+    reconciled = reconcile_constituents(constituents, summary)
+    population = (reconciled.filter(is_scored("TOTAL_GIFTS", "LAST_GIFT_DATE"))
+                  .select(KEY, F.lower(F.trim(F.col("CONSTITUENT_TYPE"))).alias("constituent_type"),
+                          "TOTAL_GIFTS", recency_days(F.col("LAST_GIFT_DATE"), as_of).alias(RECENCY),
+                          F.when(amount_is_valid(F.col("TOTAL_GIFT_AMOUNT")), F.col("TOTAL_GIFT_AMOUNT"))
+                          .alias(SCORED_AMOUNT)))
+    cuts = compute_group_cuts(population, "constituent_type", **kw)
+    if not cuts:
+        return population.filter(F.lit(False)).select(
+            KEY, "constituent_type", *[F.lit(0).cast("int").alias(c) for c in ("R_Score", "F_Score", "M_Score")])
+    r = f = m = F.lit(None).cast("int")
+    keep = F.lit(False)
+    for value, cut in cuts.items():
+        cond = _group_condition("constituent_type", value)
+        r_bin = F.lit(1)
+        for (t,) in cut.recency.thresholds():
+            r_bin = r_bin + F.when(F.col(RECENCY) > F.lit(t), 1).otherwise(0)
+        r = F.when(cond, F.lit(QUINTILES + 1) - r_bin).otherwise(r)
+        f = F.when(cond, bin_from_cut([F.col("TOTAL_GIFTS"), F.col(KEY)], cut.frequency)).otherwise(f)
+        m = F.when(cond, F.when(F.col(SCORED_AMOUNT).isNotNull(),
+                                bin_from_cut([F.col(SCORED_AMOUNT)], cut.monetary)).otherwise(0)).otherwise(m)
+        keep = keep | cond
+    return population.filter(keep).select(KEY, "constituent_type", r.cast("int").alias("R_Score"),
+                                          f.cast("int").alias("F_Score"), m.cast("int").alias("M_Score"))
