@@ -16,6 +16,7 @@ from .plans import approx, audits, gifts, history, matching, reconcile, reports,
 from .session import run_folder
 from .sources import csv
 from .sources.sinks import write_and_read_back, write_table
+from .streaming import gift_stream
 from .sources.tables import (CONSTITUENTS_SCHEMA, KEY, read_constituents, read_gift_summary,
                              read_gifts, require_unique_keys, table_path)
 
@@ -331,3 +332,68 @@ def master_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = run_folder(spark, "master_csv_export")
     csv.write_csv(master, folder)
     return csv.read_csv_export(spark, folder, master.schema)
+
+
+# ---- streaming ----------------------------------------------------------------
+
+def gift_lines_stream(spark: SparkSession, data_dir: str, files_per_batch: int = 1) -> DataFrame:
+    """The gifts table's files as a stream of gift lines, oldest file first."""
+    return gift_stream.gift_line_stream(spark, table_path(data_dir, "gifts"), files_per_batch)
+
+
+def gift_stream_current(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current gift table maintained by the gift stream."""
+    job = gift_stream.CurrentGiftStream(run_folder(spark, "gift_stream_current"))
+    return job.run_available(gift_lines_stream(spark, data_dir))
+
+
+def gift_stream_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-constituent gift summary maintained by the gift stream."""
+    job = gift_stream.GiftSummaryStream(run_folder(spark, "gift_stream_summary"))
+    return job.run_available(gift_lines_stream(spark, data_dir))
+
+
+def gift_stream_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Totals per gift date over on-time lines; days are emitted once closed."""
+    job = gift_stream.DailyTotalsStream(run_folder(spark, "gift_stream_daily_totals"))
+    return job.run_available(gift_lines_stream(spark, data_dir))
+
+
+def late_gift_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late or undated lines set aside by the daily-totals stream."""
+    job = gift_stream.DailyTotalsStream(run_folder(spark, "gift_stream_daily_totals"))
+    job.run_available(gift_lines_stream(spark, data_dir))
+    return job.late_lines(spark)
+
+
+def new_donor_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each constituent's first posted line, announced once."""
+    job = gift_stream.NewDonorStream(run_folder(spark, "new_donor_stream"))
+    return job.run_available(gift_lines_stream(spark, data_dir))
+
+
+def large_gift_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One alert per gift reaching 10,000."""
+    job = gift_stream.LargeGiftAlerts(run_folder(spark, "large_gift_alerts"))
+    return job.run_available(gift_lines_stream(spark, data_dir))
+
+
+def hourly_posting_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct lines and amount per UTC hour of posting."""
+    job = gift_stream.HourlyPostingCounts(run_folder(spark, "hourly_posting_counts"))
+    return job.run_available(gift_lines_stream(spark, data_dir))
+
+
+def gift_stream_validation(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Problems of streamed gift lines, checked against the constituent table."""
+    job = gift_stream.GiftStreamValidation(run_folder(spark, "gift_stream_validation"),
+                                           constituents_table(spark, data_dir), as_of)
+    return job.run_available(gift_lines_stream(spark, data_dir))
+
+
+def rfm_master_incremental(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """The master table kept current from the gift stream."""
+    constituents = constituents_table(spark, data_dir)
+    require_unique_keys({"constituents": constituents})
+    job = gift_stream.IncrementalMaster(run_folder(spark, "rfm_master_incremental"), constituents, as_of)
+    return job.run_available(gift_lines_stream(spark, data_dir))

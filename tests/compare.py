@@ -34,6 +34,8 @@ def _normalize(df: pd.DataFrame) -> pd.DataFrame:
 
 
 def _sorted(df: pd.DataFrame) -> pd.DataFrame:
+    if df.empty:
+        return df.reset_index(drop=True)
     rounded = df.apply(lambda s: s.round(6) if s.dtype.kind == "f" else s)
     key = rounded.astype(str).agg("|".join, axis=1)
     return df.assign(_k=key).sort_values("_k").drop(columns="_k").reset_index(drop=True)

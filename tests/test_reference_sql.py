@@ -6,10 +6,12 @@ import pytest
 
 from donorscope import catalog
 from donorscope.plans import rfm
+from donorscope.streaming import gift_stream
 
 from .compare import assert_same_rows, duckdb_result
 
-SQL_FILES = sorted((Path(rfm.__file__).parent).glob("*.sql"))
+SQL_FILES = sorted([*Path(rfm.__file__).parent.glob("*.sql"),
+                    *Path(gift_stream.__file__).parent.glob("*.sql")])
 
 
 @pytest.mark.parametrize("sql_file", SQL_FILES, ids=[p.stem for p in SQL_FILES])
