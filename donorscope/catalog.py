@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from .functions.dates import DEFAULT_AS_OF
-from .plans import approx, audits, gifts, history, matching, reconcile, reports, rfm, validation
+from .plans import approx, audits, gifts, history, matching, models, reconcile, reports, rfm, validation
 from .session import run_folder
 from .sources import csv
 from .sources.sinks import write_and_read_back, write_table
@@ -397,3 +397,30 @@ def rfm_master_incremental(spark: SparkSession, data_dir: str, as_of: str = DEFA
     require_unique_keys({"constituents": constituents})
     job = gift_stream.IncrementalMaster(run_folder(spark, "rfm_master_incremental"), constituents, as_of)
     return job.run_available(gift_lines_stream(spark, data_dir))
+
+
+# ---- learned scores ----------------------------------------------------------------
+
+def rfm_kmeans_clusters(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Master-table donors clustered on their R, F and M scores."""
+    return models.rfm_kmeans_clusters(master_table(spark, data_dir), k)
+
+
+def lapse_propensity(spark: SparkSession, data_dir: str, year: int = 2024) -> DataFrame:
+    """Probability that each of ``year``'s donors gives again the next year."""
+    return models.lapse_propensity(gifts_table(spark, data_dir), year)
+
+
+def next_year_giving_forecast(spark: SparkSession, data_dir: str, year: int = 2025) -> DataFrame:
+    """Each recent donor's forecast net giving in the year after ``year``."""
+    return models.next_year_giving_forecast(gifts_table(spark, data_dir), year)
+
+
+def upgrade_propensity(spark: SparkSession, data_dir: str, year: int = 2025) -> DataFrame:
+    """Probability that each of ``year``'s donors moves up a gift size band next year."""
+    return models.upgrade_propensity(gifts_table(spark, data_dir), constituents_table(spark, data_dir), year)
+
+
+def missing_amount_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lifetime amounts with missing ones filled by a learned estimate."""
+    return models.missing_amount_imputation(constituents_table(spark, data_dir), gifts_table(spark, data_dir))
