@@ -3,8 +3,8 @@
 Every micro-batch writes its outputs under ``<root>/batch=<id>``, and reads the
 state it builds on only from batches with a smaller id. When Spark replays a
 batch after a failure (``foreachBatch`` is at-least-once), the replay reads the
-same inputs and overwrites the same folders, so the end state is as if the
-batch ran once. Progress itself lives in the streaming checkpoint.
+same inputs; folders the first attempt committed are kept as they are and only
+uncommitted ones are written, so the end state is as if the batch ran once. Progress itself lives in the streaming checkpoint.
 
 Two kinds of sink sit on this layout:
 
@@ -58,8 +58,16 @@ class BatchFolders:
                 ids.append(batch_id)
         return sorted(ids)
 
+    def is_committed(self, spark: SparkSession, batch_id: int) -> bool:
+        fs, path = filesystem(spark, f"{self.path(batch_id)}/_SUCCESS")
+        return fs.exists(path)
+
     def write(self, df: DataFrame, batch_id: int) -> None:
-        """Write batch ``batch_id``'s rows, replacing a partial earlier attempt."""
+        """Write batch ``batch_id``'s rows. A replayed batch whose folder is
+        already committed is skipped: the replay would write the same rows.
+        Only an uncommitted attempt is replaced."""
+        if self.is_committed(df.sparkSession, batch_id):
+            return
         df.write.mode("overwrite").parquet(self.path(batch_id))
         self._written.append(batch_id)
 

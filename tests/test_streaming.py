@@ -141,13 +141,18 @@ def test_replayed_batch_changes_nothing(spark, sf001):
             gift_stream.NewDonorStream, gift_stream.HourlyPostingCounts,
             lambda folder: gift_stream.GiftStreamValidation(folder, constituents)]
     for factory in jobs:
-        job = factory(tempfile.mkdtemp(prefix="run-replay-", dir="/tmp"))
+        folder = tempfile.mkdtemp(prefix="run-replay-", dir="/tmp")
+        job = factory(folder)
         job.handle(halves[0], 0)
         job.handle(halves[1], 1)
-        before = job.result(spark).collect()
+        before = sorted(map(tuple, job.result(spark).collect()), key=repr)
         job.handle(halves[1], 1)
-        after = job.result(spark).collect()
-        assert sorted(map(tuple, before), key=repr) == sorted(map(tuple, after), key=repr), job.name
+        assert sorted(map(tuple, job.result(spark).collect()), key=repr) == before, job.name
+        # A batch that failed before committing: its folders lack the commit marker.
+        for marker in Path(folder).glob("**/batch=1/_SUCCESS"):
+            marker.unlink()
+        factory(folder).handle(halves[1], 1)
+        assert sorted(map(tuple, job.result(spark).collect()), key=repr) == before, job.name
 
 
 def test_single_file_table_streams(spark, sf001):
