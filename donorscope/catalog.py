@@ -421,6 +421,11 @@ def upgrade_propensity(spark: SparkSession, data_dir: str, year: int = 2025) ->
     return models.upgrade_propensity(gifts_table(spark, data_dir), constituents_table(spark, data_dir), year)
 
 
+def donor_band_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Donors moving between gift size bands from each year to the next."""
+    return models.donor_band_migration(gifts_table(spark, data_dir))
+
+
 def missing_amount_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lifetime amounts with missing ones filled by a learned estimate."""
     return models.missing_amount_imputation(constituents_table(spark, data_dir), gifts_table(spark, data_dir))

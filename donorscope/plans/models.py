@@ -20,7 +20,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor, LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.gifts import is_counted
@@ -305,3 +305,46 @@ def missing_amount_imputation(constituents: DataFrame, lines: DataFrame) -> Data
         CID,
         F.when(known, F.col("TOTAL_GIFT_AMOUNT")).otherwise(F.col("predicted_amount")).alias("TOTAL_GIFT_AMOUNT"),
         (~known).alias("imputed"))
+
+
+def donor_band_migration(lines: DataFrame) -> DataFrame:
+    """Observed moves between gift size bands from each year to the next: the
+    outcome that :func:`upgrade_propensity` learns to predict.
+
+    One row per (year, from_band, to_band) with the donors making that move and
+    their positive giving in both years. Band 0 means no positive gift that
+    year, so new donors move up from 0 and lapsed ones down to 0. Only year
+    pairs inside the span of observed giving years are reported.
+
+    Each donor-year row is emitted twice (as the year left and the year
+    entered) and paired up with a hash aggregate on (donor, year), so no join
+    is needed and a donor with many gifts costs one row per calendar year.
+    Only the final table, at most years x 6 x 6 rows, meets an unpartitioned
+    window to find the span.
+    """
+    zero = F.lit(0)
+    nothing = F.lit(0.0)
+    years = (donor_years(lines).filter(F.col("gifts") > 0)
+             .select(CID, "year", F.col("amount"), band_index(F.col("largest")).alias("band")))
+    halves = F.array(
+        F.struct(F.col("year").alias("year"), F.col("band").alias("from_band"), zero.alias("to_band"),
+                 F.col("amount").alias("amount_from"), nothing.alias("amount_to")),
+        F.struct((F.col("year") - 1).alias("year"), zero.alias("from_band"), F.col("band").alias("to_band"),
+                 nothing.alias("amount_from"), F.col("amount").alias("amount_to")))
+    pairs = (years.select(CID, F.explode(halves).alias("h")).select(CID, "h.*")
+             .groupBy(CID, "year").agg(F.max("from_band").alias("from_band"), F.max("to_band").alias("to_band"),
+                                       F.sum("amount_from").alias("amount_from"),
+                                       F.sum("amount_to").alias("amount_to")))
+    moves = pairs.groupBy("year", "from_band", "to_band").agg(
+        F.count(F.lit(1)).alias("donors"), F.sum("amount_from").alias("amount_from"),
+        F.sum("amount_to").alias("amount_to"))
+    whole = Window.partitionBy()
+    first_year = F.min(F.when(F.col("from_band") > 0, F.col("year"))).over(whole)
+    last_pair = F.max(F.when(F.col("to_band") > 0, F.col("year"))).over(whole)
+    movement = (F.when(F.col("from_band") == 0, "new").when(F.col("to_band") == 0, "lapsed")
+                .when(F.col("to_band") > F.col("from_band"), "up")
+                .when(F.col("to_band") < F.col("from_band"), "down").otherwise("same"))
+    return (moves.withColumns({"_lo": first_year, "_hi": last_pair})
+            .filter(F.col("year").between(F.col("_lo"), F.col("_hi")))
+            .select("year", (F.col("year") + 1).alias("next_year"), "from_band", "to_band",
+                    movement.alias("movement"), "donors", "amount_from", "amount_to"))
