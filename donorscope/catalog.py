@@ -359,6 +359,13 @@ def gift_stream_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.run_available(gift_lines_stream(spark, data_dir))
 
 
+def closed_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days the daily-totals stream has closed, each once, with its totals at closing."""
+    job = gift_stream.DailyTotalsStream(run_folder(spark, "gift_stream_daily_totals"))
+    job.run_available(gift_lines_stream(spark, data_dir))
+    return job.closed_days(spark)
+
+
 def late_gift_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Late or undated lines set aside by the daily-totals stream."""
     job = gift_stream.DailyTotalsStream(run_folder(spark, "gift_stream_daily_totals"))

@@ -6,6 +6,7 @@ import time
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
@@ -84,6 +85,10 @@ def test_daily_totals_and_quarantine(spark, data_dir):
     closed = job.closed_days(spark)
     assert closed.groupBy("GIFT_DATE").count().filter("count > 1").count() == 0
     assert closed.join(job.result(spark), "GIFT_DATE", "left_anti").count() == 0
+    # Every day the final watermark has passed is closed, whatever the batching.
+    want_days = pd.to_datetime(duckdb_result(data_dir, sql("closed_daily_totals"))["GIFT_DATE"])
+    got_days = pd.to_datetime(closed.select("GIFT_DATE").toPandas()["GIFT_DATE"])
+    assert sorted(got_days) == sorted(want_days)
 
 
 def test_first_line_streams(spark, data_dir):
