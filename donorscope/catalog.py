@@ -398,6 +398,14 @@ def gift_stream_validation(spark: SparkSession, data_dir: str, as_of: str = DEFA
     return job.run_available(gift_lines_stream(spark, data_dir))
 
 
+def gift_stream_clean_lines(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Streamed gift lines that passed validation, each once with its copies."""
+    job = gift_stream.GiftStreamValidation(run_folder(spark, "gift_stream_validation"),
+                                           constituents_table(spark, data_dir), as_of)
+    job.run_available(gift_lines_stream(spark, data_dir))
+    return job.clean_lines(spark)
+
+
 def rfm_master_incremental(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """The master table kept current from the gift stream."""
     constituents = constituents_table(spark, data_dir)

@@ -434,7 +434,13 @@ class GiftStreamValidation(GiftStreamJob):
                 .groupBy(GIFT_KEY, POSTED, "problem").agg(F.sum("copies").alias("copies")))
 
     def clean_lines(self, spark: SparkSession) -> DataFrame:
-        return self.clean.read(spark, CLEAN_SCHEMA)
+        """Each clean line once, with its copies added up over the batches.
+
+        Copies are equal in every column, so grouping on all of them is exact
+        and stays a hash aggregate.
+        """
+        return (self.clean.read(spark, CLEAN_SCHEMA).groupBy(*GIFTS_SCHEMA.names)
+                .agg(F.sum("copies").alias("copies")))
 
 
 class IncrementalMaster(GiftStreamJob):

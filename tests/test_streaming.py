@@ -11,8 +11,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from donorscope import catalog
+from donorscope.functions.dates import DEFAULT_AS_OF
 from donorscope.plans import gifts as gift_plans
-from donorscope.plans import rfm
+from donorscope.plans import rfm, validation
 from donorscope.sources.tables import read_constituents, read_gifts
 from donorscope.streaming import gift_stream
 
@@ -123,6 +124,11 @@ def test_validation_stream_matches_batch(spark, data_dir):
     flagged = got.select("GIFT_ID", "ENTERED_AT").distinct().count()
     clean = job.clean_lines(spark).groupBy("GIFT_ID", "ENTERED_AT").count().count()
     assert flagged + clean == lines
+    # The clean lines, copies added up across batches, equal one batch check of the whole table.
+    whole = validation.clean_rows(validation.gift_line_problems(
+        read_gifts(spark, gifts_file(data_dir)), constituents, DEFAULT_AS_OF))
+    passed = job.clean_lines(spark).select(*whole.columns)
+    assert passed.exceptAll(whole).count() == 0 and whole.exceptAll(passed).count() == 0
 
 
 def test_incremental_master_matches_full_chain(spark, data_dir):
