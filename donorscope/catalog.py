@@ -216,6 +216,11 @@ def monthly_giving_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return gifts.monthly_giving_by_type(gifts_table(spark, data_dir))
 
 
+def campaign_response_by_segment(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Gifts, donors and net amount per appeal campaign and master segment."""
+    return reports.campaign_response_by_segment(gifts_table(spark, data_dir), master_table(spark, data_dir, as_of))
+
+
 def campaign_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return gifts.campaign_performance(gifts_table(spark, data_dir))
 

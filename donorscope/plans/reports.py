@@ -6,11 +6,14 @@ window runs over the aggregated rows only (at most a few hundred groups).
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import trimmed
 from ..functions.segments import NOT_ACTIONABLE
+from ..operators.current import current_gifts
 from .rfm import amount_is_valid
 
 SEGMENT = "RFM_Segment"
@@ -79,3 +82,42 @@ def profile_master_diff(both: DataFrame) -> DataFrame:
     """Constituents whose segment differs between the profile and master jobs."""
     return (both.filter(F.col("profile_segment") != F.col("master_segment"))
             .select("CONSTITUENT_ID", "profile_segment", "master_segment", "profile_sum", "master_sum"))
+
+
+UNMATCHED = "Unmatched"
+
+
+def campaign_response_by_segment(lines: DataFrame, master: DataFrame) -> DataFrame:
+    """Per appeal campaign and master segment of the giver: current gifts,
+    distinct donors and net amount. Lines without a giver, or whose giver is
+    not in the master table, fall under ``Unmatched``.
+
+    Current lines reduce to one row per (campaign, donor) before they meet
+    the master table, so the join carries at most one row per donor and
+    campaign: a donor with a third of all lines adds one row per campaign, not
+    a third of the shuffle.
+    """
+    cid = "CONSTITUENT_ID"
+    cur = current_gifts(lines, [cid, "GIFT_AMOUNT", "CAMPAIGN_CODE"]).filter(F.col("CAMPAIGN_CODE").isNotNull())
+    per_donor = cur.groupBy("CAMPAIGN_CODE", cid).agg(
+        F.count(F.lit(1)).alias("gifts"), F.sum("GIFT_AMOUNT").alias("net_amount"))
+    joined = per_donor.join(master.select(cid, SEGMENT), cid, "left")
+    return joined.groupBy("CAMPAIGN_CODE", F.coalesce(F.col(SEGMENT), F.lit(UNMATCHED)).alias(SEGMENT)).agg(
+        F.sum("gifts").alias("gifts"), F.count(cid).alias("donors"),
+        F.sum("net_amount").alias("net_amount"))
+
+
+# DuckDB reference SQL of campaign_response_by_segment over the views
+# constituents, gift_summary and gifts; the master table is the master job's SQL.
+CAMPAIGN_RESPONSE_BY_SEGMENT_SQL = (
+    "WITH master AS (\n" + Path(__file__).with_name("rfm_master.sql").read_text() + "\n"
+    """), cur AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY GIFT_ID ORDER BY ENTERED_AT DESC) AS rn
+                 FROM gifts) t
+  WHERE rn = 1 AND CAMPAIGN_CODE IS NOT NULL
+)
+SELECT c.CAMPAIGN_CODE, coalesce(m.RFM_Segment, 'Unmatched') AS RFM_Segment, count(*) AS gifts,
+       count(DISTINCT c.CONSTITUENT_ID) AS donors, sum(c.GIFT_AMOUNT) AS net_amount
+FROM cur c LEFT JOIN master m ON c.CONSTITUENT_ID = m.CONSTITUENT_ID
+GROUP BY c.CAMPAIGN_CODE, coalesce(m.RFM_Segment, 'Unmatched')
+""")
