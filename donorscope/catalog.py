@@ -233,6 +233,10 @@ def donor_retention_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return gifts.donor_retention_by_year(gifts_table(spark, data_dir))
 
 
+def fund_retention_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return gifts.fund_retention_by_year(gifts_table(spark, data_dir))
+
+
 def first_gift_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     return gifts.first_gift_cohorts(gifts_table(spark, data_dir))
 

@@ -164,6 +164,28 @@ def donor_retention_by_year(lines: DataFrame) -> DataFrame:
                     (F.col("retained") / F.col("_prev")).alias("retention_rate")))
 
 
+def fund_retention_by_year(lines: DataFrame) -> DataFrame:
+    """Per fund and year: donors with a positive gift to the fund, those who
+    also gave to it the year before, donors new to the fund, retention rate.
+
+    Lines reduce to distinct (fund, donor, year) first; the window per
+    (fund, donor) then holds at most one row per calendar year.
+    """
+    cur = current_gifts(lines, ["FUND_CODE", CID, DATE, AMOUNT]).filter(is_counted())
+    years = cur.groupBy("FUND_CODE", CID, F.year(DATE).alias("year")).agg(F.lit(1).alias("_one"))
+    prior = F.lag("year").over(Window.partitionBy("FUND_CODE", CID).orderBy("year"))
+    flagged = years.select("FUND_CODE", "year", (prior == F.col("year") - 1).alias("_retained"),
+                           prior.isNull().alias("_new"))
+    per_year = flagged.groupBy("FUND_CODE", "year").agg(
+        F.count(F.lit(1)).alias("donors"),
+        F.count_if(F.col("_retained")).alias("retained"),
+        F.count_if(F.col("_new")).alias("new_to_fund"))
+    prev = per_year.select("FUND_CODE", (F.col("year") + 1).alias("year"), F.col("donors").alias("_prev"))
+    return (per_year.join(prev, ["FUND_CODE", "year"], "left")
+            .select("FUND_CODE", F.col("year").cast("int"), "donors", "retained", "new_to_fund",
+                    (F.col("retained") / F.col("_prev")).alias("retention_rate")))
+
+
 def first_gift_cohorts(lines: DataFrame) -> DataFrame:
     """Donors and amount per (first-gift year cohort, gift year)."""
     years = _donor_years(lines)
