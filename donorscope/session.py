@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -38,15 +39,21 @@ def build_session(master: str | None = None, app_name: str = "donorscope",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    Checkpoints and job outputs that must survive lost executors go here.
+    Checkpoints and job outputs that must survive lost executors go here. A
+    folder set with ``SparkContext.setCheckpointDir`` serves as well. Only a
+    local session may do without either: it gets a temporary folder, once.
     """
+    context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
+    if root and not context.getCheckpointDir():
+        context.setCheckpointDir(root)
+    root = root or context.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; set it to a folder shared by all executors")
-    spark.sparkContext.setCheckpointDir(root)
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; set it to a folder shared by all executors")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="donorscope-"))
+        root = context.getCheckpointDir()
     return root.rstrip("/")
 
 
