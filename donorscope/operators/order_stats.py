@@ -1,38 +1,22 @@
-"""Exact order statistics (k-th smallest values) without a global sort.
-
-Quintile scores need only a handful of sorted positions per metric, so instead
-of ranking every row this operator finds those positions exactly:
-
-* **small inputs** (at most ``small_limit`` rows per group): reduce to
-  ``(value, count)`` with a partial aggregate, then take running counts over the
-  distinct values of each group. Each window partition is bounded by
-  ``small_limit``.
-* **large inputs**: materialize the narrow input once with ``checkpoint()``,
-  bracket each wanted position between two approximate quantiles
-  (``percentile_approx``, rank error at most ``n/accuracy``), count the rows
-  below and inside each bracket in one aggregate pass, keep only the rows in
-  the brackets and repeat on that much smaller input. The counts verify each
-  bracket, so an approximation error only widens it and never changes a result.
-
-Heavy ties are harmless: the reduction collapses equal values into one row with
-its multiplicity, so a value held by a third of all rows costs one row.
-Only bounded metadata reaches the driver: a few quantiles, counts and the
-selected values.
+"""Exact order statistics (k-th smallest values) without a global sort in one task.
+
+Quintile scores need only a handful of sorted positions per metric. The input is
+reduced to distinct values with their counts, so a value held by a third of all
+rows is one row. These are range-partitioned in sorted order and written once;
+the totals of the partitions then tell which partition holds a wanted position,
+and only inside those few partitions are running counts taken. Only the totals
+and the selected values reach the driver.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from itertools import chain
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import ensure_checkpoint_dir
 
-SMALL_LIMIT = 2_000_000
-ACCURACY = 10_000
-
 
 @dataclass(frozen=True)
 class Hit:
@@ -45,111 +29,56 @@ class Hit:
     tie_break: object = None
 
 
-def _position_map(positions: dict[int, list[int]]):
-    pairs = chain.from_iterable(
-        (F.lit(g), F.array(*[F.lit(int(p)).cast("bigint") for p in ps]))
-        for g, ps in positions.items())
-    return F.create_map(*pairs)
-
-
-def _small_select(frame: DataFrame, positions: dict[int, list[int]]) -> dict[int, dict[int, Hit]]:
-    """One job: reduce, then running counts per group. An optional ``v2``
-    column breaks ties in ``v`` (the order becomes ``(v, v2)``)."""
-    keys = ["v", "v2"] if "v2" in frame.columns else ["v"]
-    reduced = frame.groupBy("g", *keys).agg(F.count(F.lit(1)).alias("c"))
-    before = Window.partitionBy("g").orderBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
-    reduced = reduced.withColumn("below", F.coalesce(F.sum("c").over(before), F.lit(0)))
-    wanted = F.element_at(_position_map(positions), F.col("g"))
-    hits = reduced.filter(F.exists(
-        wanted, lambda p: (p >= F.col("below")) & (p < F.col("below") + F.col("c"))))
-    rows = hits.select("g", *keys, "below", "c").collect()
-    out: dict[int, dict[int, Hit]] = {g: {} for g in positions}
-    for row in rows:
-        for p in positions[row["g"]]:
-            if row["below"] <= p < row["below"] + row["c"]:
-                out[row["g"]][p] = Hit(row["v"], int(row["below"]), int(row["c"]),
-                                       row["v2"] if "v2" in keys else None)
-    return out
-
-
 def order_statistics(frame: DataFrame, positions: dict[int, list[int]], *,
-                     small_limit: int = SMALL_LIMIT, accuracy: int = ACCURACY,
-                     counts: dict[int, int] | None = None) -> dict[int, dict[int, Hit]]:
+                     num_partitions: int | None = None) -> dict[int, dict[int, Hit]]:
     """Exact values at 0-based sorted ``positions`` of column ``v`` per group ``g``.
 
     ``frame`` has an integer column ``g`` (the group, e.g. the metric) and an
-    orderable, non-null column ``v``. Returns ``{g: {position: Hit}}``.
+    orderable, non-null column ``v``. An optional column ``v2`` breaks ties in
+    ``v`` (the order becomes ``(v, v2)``). Returns ``{g: {position: Hit}}``.
     """
     positions = {g: sorted(set(int(p) for p in ps)) for g, ps in positions.items() if ps}
     if not positions:
         return {}
-    frame = frame.filter(F.col("g").isin(list(positions)))
-    if counts is None:
-        counts = {r["g"]: r["count"] for r in frame.groupBy("g").count().collect()}
-    for g, ps in positions.items():
-        n = counts.get(g, 0)
-        if ps[0] < 0 or ps[-1] >= n:
-            raise IndexError(f"positions {ps} out of range for {n} values in group {g}")
-    if max(counts.get(g, 0) for g in positions) <= small_limit:
-        return _small_select(frame, positions)
-    if "v2" in frame.columns:
-        raise ValueError("large inputs are ordered by v alone; resolve v2 among the ties")
-
-    ensure_checkpoint_dir(frame.sparkSession)
-    frame = frame.checkpoint(eager=True)
-    # Bracket each wanted position between two approximate quantiles.
-    targets = []  # (group, position, probability low, probability high)
-    slack = 2.0 / accuracy
+    spark = frame.sparkSession
+    ensure_checkpoint_dir(spark)
+    keys = ["v", "v2"] if "v2" in frame.columns else ["v"]
+    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    placed = (frame.filter(F.col("g").isin(list(positions)))
+              .groupBy("g", *keys).agg(F.count(F.lit(1)).alias("c"))
+              .repartitionByRange(parts, "g", *keys)
+              .withColumn("part", F.spark_partition_id()).checkpoint(eager=True))
+
+    totals = placed.groupBy("g", "part").agg(F.sum("c").alias("c")).orderBy("g", "part").collect()
+    wanted, before = [], dict.fromkeys(positions, 0)
+    for g, part, size in totals:
+        start = before[g]
+        inside = [p for p in positions[g] if start <= p < start + size]
+        if inside:
+            wanted.append((g, part, start, inside))
+        before[g] = start + size
     for g, ps in positions.items():
-        n = counts[g]
-        for p in ps:
-            targets.append((g, p, max(0.0, p / n - slack), min(1.0, (p + 1) / n + slack)))
-    probs = sorted({t[2] for t in targets} | {t[3] for t in targets})
-    quant = {r["g"]: r["q"] for r in frame.groupBy("g").agg(
-        F.percentile_approx("v", probs, accuracy).alias("q")).collect()}
-    bounds = []
-    for g, p, plo, phi in targets:
-        q = quant[g]
-        bounds.append((g, p, q[probs.index(plo)], q[probs.index(phi)]))
-    aggs = []
-    for i, (g, _, lo, hi) in enumerate(bounds):
-        in_g = F.col("g") == g
-        aggs.append(F.count_if(in_g & (F.col("v") < F.lit(lo))).alias(f"b{i}"))
-        aggs.append(F.count_if(in_g & (F.col("v") <= F.lit(hi))).alias(f"h{i}"))
-    tallies = frame.agg(*aggs).first()
-    sub_frames, sub_positions, sub_counts, base = [], {}, {}, {}
-    for i, (g, p, lo, hi) in enumerate(bounds):
-        below, upto = tallies[f"b{i}"], tallies[f"h{i}"]
-        cond = F.col("g") == g
-        if below > p:          # low bracket too high: open it
-            below = 0
-        else:
-            cond = cond & (F.col("v") >= F.lit(lo))
-        if upto <= p:          # high bracket too low: open it
-            upto = counts[g]
-        else:
-            cond = cond & (F.col("v") <= F.lit(hi))
-        sub_frames.append(frame.filter(cond).select(F.lit(i).alias("g"), "v"))
-        sub_positions[i] = [p - below]
-        sub_counts[i] = upto - below
-        base[i] = (g, p, below)
-    sub = sub_frames[0]
-    for s in sub_frames[1:]:
-        sub = sub.unionByName(s)
-    progressed = max(sub_counts.values()) < max(counts.values())
-    inner = order_statistics(sub, sub_positions,
-                             small_limit=small_limit if progressed else max(sub_counts.values()),
-                             accuracy=accuracy, counts=sub_counts)
+        if ps[0] < 0 or ps[-1] >= before[g]:
+            raise IndexError(f"positions {ps} out of range for {before[g]} values in group {g}")
+
+    chosen = spark.createDataFrame(wanted, "g int, part int, start bigint, wanted array<bigint>")
+    earlier = (Window.partitionBy("g", "part").orderBy(*keys)
+               .rowsBetween(Window.unboundedPreceding, -1))
+    rows = (placed.join(F.broadcast(chosen), ["g", "part"])
+            .withColumn("below", F.col("start") + F.coalesce(F.sum("c").over(earlier), F.lit(0)))
+            .filter(F.exists("wanted", lambda p: (p >= F.col("below")) & (p < F.col("below") + F.col("c"))))
+            .select("g", *keys, "below", "c", "wanted").collect())
     out: dict[int, dict[int, Hit]] = {g: {} for g in positions}
-    for i, (g, p, below) in base.items():
-        hit = inner[i][p - below]
-        out[g][p] = Hit(hit.value, hit.below + below, hit.count)
+    for row in rows:
+        for p in row["wanted"]:
+            if row["below"] <= p < row["below"] + row["c"]:
+                out[row["g"]][p] = Hit(row["v"], int(row["below"]), int(row["c"]),
+                                       row["v2"] if "v2" in keys else None)
     return out
 
 
 def lexicographic_order_statistics(df: DataFrame, cols: list[str], positions: list[int], *,
-                                   small_limit: int = SMALL_LIMIT, accuracy: int = ACCURACY,
-                                   n: int | None = None) -> dict[int, tuple]:
+                                   num_partitions: int | None = None) -> dict[int, tuple]:
     """Exact key tuples at 0-based ``positions`` of ``df`` sorted by ``cols``.
 
     Resolves one column at a time: the first column's value at each position,
@@ -158,8 +87,7 @@ def lexicographic_order_statistics(df: DataFrame, cols: list[str], positions: li
     narrowed down by the next column like any other input.
     """
     frame = df.select(F.lit(0).alias("g"), F.col(cols[0]).alias("v"))
-    hits = order_statistics(frame, {0: positions}, small_limit=small_limit,
-                            accuracy=accuracy, counts=None if n is None else {0: n})[0]
+    hits = order_statistics(frame, {0: positions}, num_partitions=num_partitions)[0]
     result = {p: (hit.value,) for p, hit in hits.items()}
     if len(cols) == 1:
         return result
@@ -175,8 +103,7 @@ def lexicographic_order_statistics(df: DataFrame, cols: list[str], positions: li
             below = hits[by_value[value][0]].below
             local = lexicographic_order_statistics(
                 df.filter(F.col(cols[0]) == F.lit(value)).drop(cols[0]), cols[1:],
-                [p - below for p in by_value[value]], small_limit=small_limit,
-                accuracy=accuracy, n=hits[by_value[value][0]].count)
+                [p - below for p in by_value[value]], num_partitions=num_partitions)
             for p in by_value[value]:
                 tails[p] = local[p - below]
         return {p: result[p] + tails[p] for p in positions}
@@ -188,8 +115,7 @@ def lexicographic_order_statistics(df: DataFrame, cols: list[str], positions: li
         frame2 = frame2.unionByName(part)
     first = {i: hits[by_value[value][0]] for i, value in enumerate(values)}
     pos2 = {i: [p - first[i].below for p in by_value[value]] for i, value in enumerate(values)}
-    hits2 = order_statistics(frame2, pos2, small_limit=small_limit, accuracy=accuracy,
-                             counts={i: first[i].count for i in first})
+    hits2 = order_statistics(frame2, pos2, num_partitions=num_partitions)
     out = {}
     for i, value in enumerate(values):
         for p in by_value[value]:

@@ -19,8 +19,7 @@ from ..functions.dates import as_of_value, parse_date_text, recency_above, recen
 from ..functions.scoring import (QUINTILES, QuintileCut, bin_from_cut, edge_positions,
                                  edges_from_values, needed_positions)
 from ..functions.segments import MASTER_UNSCORED, PROFILE_UNSCORED, segment_label
-from ..operators.order_stats import (ACCURACY, SMALL_LIMIT,
-                                     order_statistics)
+from ..operators.order_stats import order_statistics
 from ..operators.ranking import global_row_number
 from ..sources.tables import KEY
 from .reconcile import RELIABLE_COUNT, RELIABLE_LAST, reconcile_constituents, reliable_summary
@@ -63,11 +62,11 @@ class RfmCuts:
 
 
 def compute_cuts(population: DataFrame, *, allow_repeated_edges: bool = False,
-                 small_limit: int = SMALL_LIMIT, accuracy: int = ACCURACY) -> RfmCuts:
+                 num_partitions: int | None = None) -> RfmCuts:
     """Exact quintile order statistics of recency, gift count and amount.
 
-    Recency, the gift count's first key column and the amount are resolved in
-    one batched selection; the key tie-break of the frequency order in a second.
+    All three, the key tie-break of the frequency order included, are resolved
+    in one batched selection over one pass of the population.
     Fails like the exported scores do: with fewer than two donors, or when two
     quintile edges of recency or amount coincide (unless ``allow_repeated_edges``,
     which leaves the affected bins empty instead).
@@ -81,18 +80,8 @@ def compute_cuts(population: DataFrame, *, allow_repeated_edges: bool = False,
         raise ScoringError(f"monetary quintiles need at least two donor amounts, found {n_m}")
     inner = [fl for _, fl, _ in edge_positions(n)[1:QUINTILES]]
     positions = {0: needed_positions(n), 1: inner, 2: needed_positions(n_m)}
-    counts = {0: n, 1: n, 2: n_m}
-    if max(n, n_m) <= small_limit:
-        # Small population: all three metrics, the frequency tie-break
-        # included, in one bounded selection job over one pass of the
-        # population (each row fans out to its three metric values).
-        frame = _metric_values(population, with_tie_break=True)
-        hits = order_statistics(frame, positions, small_limit=small_limit, counts=counts)
-        fvalues = {p: (int(h.value), h.tie_break) for p, h in hits[1].items()}
-    else:
-        hits = order_statistics(_metric_values(population, with_tie_break=False), positions,
-                                small_limit=small_limit, accuracy=accuracy, counts=counts)
-        fvalues = _frequency_tie_breaks(population, hits[1], small_limit, accuracy)
+    hits = order_statistics(_metric_values(population), positions, num_partitions=num_partitions)
+    fvalues = {p: (int(h.value), h.tie_break) for p, h in hits[1].items()}
     recency = QuintileCut(n, {p: (h.value,) for p, h in hits[0].items()})
     monetary = QuintileCut(n_m, {p: (h.value,) for p, h in hits[2].items()})
     frequency = QuintileCut(n, fvalues)
@@ -106,47 +95,19 @@ def compute_cuts(population: DataFrame, *, allow_repeated_edges: bool = False,
     return RfmCuts(recency, frequency, monetary)
 
 
-def _metric_values(population: DataFrame, with_tie_break: bool) -> DataFrame:
-    """Long form (g, v[, v2]) of the three metrics: 0 recency, 1 gift count
-    (tie-broken by key when asked), 2 scoreable amount (rows without one drop)."""
+def _metric_values(population: DataFrame) -> DataFrame:
+    """Long form (g, v, v2) of the three metrics: 0 recency, 1 gift count
+    (tie-broken by key), 2 scoreable amount (rows without one drop)."""
     zero = F.lit(0).cast("bigint")
 
     def fields(g: int, v: Column, v2: Column) -> Column:
         return F.struct(F.lit(g).alias("g"), v.cast("double").alias("v"), v2.alias("v2"))
 
     values = F.array(fields(0, F.col(RECENCY), zero),
-                     fields(1, F.col("TOTAL_GIFTS"), F.col(KEY) if with_tie_break else zero),
+                     fields(1, F.col("TOTAL_GIFTS"), F.col(KEY)),
                      fields(2, F.col(SCORED_AMOUNT), zero))
-    long = (population.select(F.explode(values).alias("m"))
+    return (population.select(F.explode(values).alias("m"))
             .select("m.g", "m.v", "m.v2").filter(F.col("v").isNotNull()))
-    return long if with_tie_break else long.drop("v2")
-
-
-def _frequency_tie_breaks(population: DataFrame, count_hits: dict, small_limit: int,
-                          accuracy: int) -> dict[int, tuple]:
-    """Resolve the key at each frequency position among the rows tied on its
-    gift count (a count shared by a third of all donors is just a large
-    input to the same selection)."""
-    tied: dict[float, list[int]] = {}
-    for p, h in count_hits.items():
-        tied.setdefault(h.value, []).append(p)
-    parts, pos2, counts2, first = [], {}, {}, {}
-    for i, (value, ps) in enumerate(tied.items()):
-        h = count_hits[ps[0]]
-        parts.append(population.filter(F.col("TOTAL_GIFTS") == F.lit(int(value)))
-                     .select(F.lit(i).alias("g"), F.col(KEY).alias("v")))
-        pos2[i] = [p - h.below for p in ps]
-        counts2[i] = h.count
-        first[i] = (int(value), h.below, ps)
-    frame = parts[0]
-    for part in parts[1:]:
-        frame = frame.unionByName(part)
-    keys = order_statistics(frame, pos2, small_limit=small_limit, accuracy=accuracy, counts=counts2)
-    out = {}
-    for i, (value, below, ps) in first.items():
-        for p in ps:
-            out[p] = (value, keys[i][p - below].value)
-    return out
 
 
 def score_columns(date_col: str, as_of, cuts: RfmCuts, count_col: str = "TOTAL_GIFTS",
@@ -292,27 +253,21 @@ def frequency_rank(constituents: DataFrame, summary: DataFrame, as_of=None,
                              num_partitions=num_partitions)
 
 
-def frequency_cut(population: DataFrame, n: int, *, small_limit: int = SMALL_LIMIT,
-                  accuracy: int = ACCURACY) -> QuintileCut:
+def frequency_cut(population: DataFrame, n: int, *, num_partitions: int | None = None) -> QuintileCut:
     """Exact (gift count, key) order statistics of the frequency order alone."""
     inner = [fl for _, fl, _ in edge_positions(n)[1:QUINTILES]]
-    if n <= small_limit:
-        frame = population.select(F.lit(1).alias("g"), F.col("TOTAL_GIFTS").cast("double").alias("v"),
-                                  F.col(KEY).alias("v2"))
-        hits = order_statistics(frame, {1: inner}, small_limit=small_limit, counts={1: n})[1]
-        return QuintileCut(n, {p: (int(h.value), h.tie_break) for p, h in hits.items()})
-    frame = population.select(F.lit(1).alias("g"), F.col("TOTAL_GIFTS").cast("double").alias("v"))
-    hits = order_statistics(frame, {1: inner}, small_limit=small_limit, accuracy=accuracy,
-                            counts={1: n})[1]
-    return QuintileCut(n, _frequency_tie_breaks(population, hits, small_limit, accuracy))
+    frame = population.select(F.lit(1).alias("g"), F.col("TOTAL_GIFTS").cast("double").alias("v"),
+                              F.col(KEY).alias("v2"))
+    hits = order_statistics(frame, {1: inner}, num_partitions=num_partitions)[1]
+    return QuintileCut(n, {p: (int(h.value), h.tie_break) for p, h in hits.items()})
 
 
 def _group_condition(column: str, value) -> Column:
     return F.col(column).isNull() if value is None else F.col(column) == F.lit(value)
 
 
-def compute_group_cuts(population: DataFrame, group_col: str, *, small_limit: int = SMALL_LIMIT,
-                       accuracy: int = ACCURACY) -> dict[object, RfmCuts]:
+def compute_group_cuts(population: DataFrame, group_col: str, *,
+                       num_partitions: int | None = None) -> dict[object, RfmCuts]:
     """Quintile cuts per value of ``group_col`` (null is its own group).
 
     All groups and all three metrics are resolved in one batched selection
@@ -330,13 +285,11 @@ def compute_group_cuts(population: DataFrame, group_col: str, *, small_limit: in
     index = F.lit(None).cast("int")
     for i, (value, _, _) in reversed(list(enumerate(groups))):
         index = F.when(_group_condition(group_col, value), F.lit(i)).otherwise(index)
-    positions, counts = {}, {}
+    positions = {}
     for i, (_, n, n_m) in enumerate(groups):
         positions[3 * i] = needed_positions(n)
         positions[3 * i + 1] = [fl for _, fl, _ in edge_positions(n)[1:QUINTILES]]
         positions[3 * i + 2] = needed_positions(n_m)
-        counts.update({3 * i: n, 3 * i + 1: n, 3 * i + 2: n_m})
-    small = max(counts.values()) <= small_limit
     zero = F.lit(0).cast("bigint")
     gi = F.col("_gi") * 3
 
@@ -344,22 +297,15 @@ def compute_group_cuts(population: DataFrame, group_col: str, *, small_limit: in
         return F.struct((gi + j).alias("g"), v.cast("double").alias("v"), v2.alias("v2"))
 
     values = F.array(fields(0, F.col(RECENCY), zero),
-                     fields(1, F.col("TOTAL_GIFTS"), F.col(KEY) if small else zero),
+                     fields(1, F.col("TOTAL_GIFTS"), F.col(KEY)),
                      fields(2, F.col(SCORED_AMOUNT), zero))
     frame = (population.withColumn("_gi", index).filter(F.col("_gi").isNotNull())
              .select(F.explode(values).alias("m")).select("m.g", "m.v", "m.v2")
              .filter(F.col("v").isNotNull()))
-    if not small:
-        frame = frame.drop("v2")
-    hits = order_statistics(frame, positions, small_limit=small_limit, accuracy=accuracy,
-                            counts=counts)
+    hits = order_statistics(frame, positions, num_partitions=num_partitions)
     out = {}
     for i, (value, n, n_m) in enumerate(groups):
-        if small:
-            fvalues = {p: (int(h.value), h.tie_break) for p, h in hits[3 * i + 1].items()}
-        else:
-            fvalues = _frequency_tie_breaks(population.filter(_group_condition(group_col, value)),
-                                            hits[3 * i + 1], small_limit, accuracy)
+        fvalues = {p: (int(h.value), h.tie_break) for p, h in hits[3 * i + 1].items()}
         cuts = RfmCuts(QuintileCut(n, {p: (h.value,) for p, h in hits[3 * i].items()}),
                        QuintileCut(n, fvalues),
                        QuintileCut(n_m, {p: (h.value,) for p, h in hits[3 * i + 2].items()}))

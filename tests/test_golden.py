@@ -71,7 +71,7 @@ def test_master_job(tables):
     assert all(sums[k] == sum(MASTER[k][:3]) for k in MASTER)
 
 
-def test_large_input_path_gives_same_scores(tables):
+def test_many_partitions_give_same_scores(tables):
     constituents, summary = tables
-    out = rfm.rfm_master(constituents, summary, AS_OF, small_limit=3, accuracy=4)
+    out = rfm.rfm_master(constituents, summary, AS_OF, num_partitions=12)
     assert _scores(out) == MASTER

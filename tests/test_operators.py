@@ -12,9 +12,9 @@ from donorscope.operators.order_stats import lexicographic_order_statistics, ord
 from donorscope.operators.ranking import global_row_number
 
 
-@pytest.mark.parametrize("small_limit,accuracy", [(10**9, 10000), (40, 20), (7, 5)])
+@pytest.mark.parametrize("num_partitions", [1, 5, 60])
 @pytest.mark.parametrize("seed", [1, 2, 3])
-def test_order_statistics_equal_sorting(spark, seed, small_limit, accuracy):
+def test_order_statistics_equal_sorting(spark, seed, num_partitions):
     rng = random.Random(seed)
     groups = {g: [float(rng.choice([rng.randint(0, 5), rng.randint(0, 10**6)])) for _ in range(rng.randint(2, 400))]
               for g in range(3)}
@@ -23,7 +23,7 @@ def test_order_statistics_equal_sorting(spark, seed, small_limit, accuracy):
     rows = [(g, v) for g, vs in groups.items() for v in vs]
     frame = spark.createDataFrame(rows, "g int, v double").repartition(5)
     positions = {g: sorted({0, len(vs) - 1, len(vs) // 2, rng.randrange(len(vs))}) for g, vs in groups.items()}
-    hits = order_statistics(frame, positions, small_limit=small_limit, accuracy=accuracy)
+    hits = order_statistics(frame, positions, num_partitions=num_partitions)
     for g, vs in groups.items():
         ordered = sorted(vs)
         for p in positions[g]:
@@ -33,14 +33,14 @@ def test_order_statistics_equal_sorting(spark, seed, small_limit, accuracy):
             assert hit.count == vs.count(ordered[p])
 
 
-@pytest.mark.parametrize("small_limit", [10**9, 25])
-def test_lexicographic_order_statistics(spark, small_limit):
+@pytest.mark.parametrize("num_partitions", [1, 25])
+def test_lexicographic_order_statistics(spark, num_partitions):
     rng = random.Random(7)
     rows = [(rng.randint(1, 4), i) for i in rng.sample(range(10**6), 300)]
     df = spark.createDataFrame(rows, "c long, k long")
     ordered = sorted(rows)
     positions = [0, 17, 150, 299]
-    got = lexicographic_order_statistics(df, ["c", "k"], positions, small_limit=small_limit, accuracy=10)
+    got = lexicographic_order_statistics(df, ["c", "k"], positions, num_partitions=num_partitions)
     assert got == {p: ordered[p] for p in positions}
 
 
