@@ -9,6 +9,8 @@ DataFrame for the caller to write or collect.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from .functions.dates import DEFAULT_AS_OF
@@ -20,6 +22,8 @@ from .streaming import gift_stream
 from .sources.tables import (CONSTITUENTS_SCHEMA, KEY, read_constituents, read_gift_summary,
                              read_gifts, require_unique_keys, table_path)
 
+log = logging.getLogger(__name__)
+
 
 def constituents_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_constituents(spark, table_path(data_dir, "constituents"))
@@ -55,9 +59,7 @@ def rfm_profile(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF)
     """Score constituents from their own profile; report undated donors; write the table."""
     constituents = constituents_table(spark, data_dir)
     require_unique_keys({"constituents": constituents})
-    undated = audits.undated_donor_count(constituents, gift_summary_table(spark, data_dir)).first()
-    spark.sparkContext.setJobDescription(
-        f"rfm_profile: {undated['profile_undated']} donors have no usable last gift date")
+    log.info("%d donors have no usable last gift date", audits.profile_undated_count(constituents))
     scored = rfm.rfm_profile(constituents, as_of)
     return write_and_read_back(scored, run_folder(spark, "rfm_profile"))
 
@@ -318,8 +320,7 @@ def gift_intake_validation(spark: SparkSession, data_dir: str, as_of: str = DEFA
                                             constituents_table(spark, data_dir), as_of)
     folder = run_folder(spark, "gift_intake_validation")
     write_table(validation.quarantined_rows(checked), f"{folder}/quarantine")
-    clean = validation.clean_rows(checked).drop("copies")
-    write_table(gifts.gift_intake_current(clean), f"{folder}/current_gifts")
+    write_table(gifts.gift_intake_current(validation.clean_rows(checked)), f"{folder}/current_gifts")
     return validation.problem_list(spark.read.parquet(f"{folder}/quarantine"),
                                    ["GIFT_ID", "ENTERED_AT"], with_value=False, extra=["copies"])
 

@@ -22,7 +22,8 @@ def current_gifts(lines: DataFrame, columns: list[str] | None = None,
 
     ``columns`` limits the kept columns (GIFT_ID and ENTERED_AT always stay),
     so the scan reads only what the caller uses. ``with_line_count`` adds
-    ``n_lines``, the raw lines seen for the gift, copies included.
+    ``n_lines``, the raw lines seen for the gift, copies included; lines that
+    ``distinct_lines`` has collapsed count as often as their ``copies`` say.
 
     Each column is ``max_by(column, ENTERED_AT)``: lines tied on ENTERED_AT are
     identical copies, so the per-column picks always come from one line. With
@@ -31,11 +32,14 @@ def current_gifts(lines: DataFrame, columns: list[str] | None = None,
     itself when most gifts have a single line).
     """
     keep = [c for c in (columns or lines.columns) if c not in (GIFT_KEY, POSTED)]
+    counted = with_line_count and "copies" in keep
+    if counted:
+        keep.remove("copies")
     aggs = [F.max_by(F.col(c), F.col(POSTED)).alias(c) for c in keep]
     aggs.append(F.max(POSTED).alias(POSTED))
     if with_line_count:
-        aggs.append(F.count(F.lit(1)).alias("n_lines"))
-    grouped = lines.select(GIFT_KEY, POSTED, *keep).groupBy(GIFT_KEY).agg(*aggs)
+        aggs.append((F.sum("copies") if counted else F.count(F.lit(1))).alias("n_lines"))
+    grouped = lines.select(GIFT_KEY, POSTED, *keep, *(["copies"] if counted else [])).groupBy(GIFT_KEY).agg(*aggs)
     order = [c for c in lines.columns if c in keep or c in (GIFT_KEY, POSTED)]
     return grouped.select(*order, *(["n_lines"] if with_line_count else []))
 

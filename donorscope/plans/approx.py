@@ -13,9 +13,6 @@ statistics or exact distinct counts:
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,8 +29,6 @@ from .rfm import RECENCY, SCORED_AMOUNT, frequency_cut, scoring_population
 QUANTILE_ACCURACY = 10_000
 # Relative standard deviation of the distinct-donor sketch (2% is four of them).
 DISTINCT_RSD = 0.005
-# Misra-Gries counters kept per partition; undercount at most lines / (counters + 1).
-HEAVY_COUNTERS = 2_000
 
 
 def _position_probability(position: int, n: int) -> float:
@@ -144,55 +139,19 @@ def approx_donors_by_month(lines: DataFrame, rsd: float = DISTINCT_RSD) -> DataF
             .agg(F.approx_count_distinct("CONSTITUENT_ID", rsd).alias("donors")))
 
 
-def _misra_gries(counters: int):
-    """Per-partition Misra-Gries summary of CONSTITUENT_ID, plus the line total.
+def heavy_hitter_donors(lines: DataFrame, share: float = 0.01) -> DataFrame:
+    """Constituents with at least ``share`` of all raw lines with a giver, and their lines.
 
-    Counting a partition exactly and then subtracting its (counters+1)-th
-    largest count from every count gives the same bound as the streaming
-    algorithm: each kept count undercounts by at most lines / (counters + 1),
-    and a dropped key had at most that many lines. The total travels as a row
-    with a null key.
-    """
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: pd.Series | None = None
-        for batch in batches:
-            ids = batch["CONSTITUENT_ID"].dropna()
-            if ids.empty:
-                continue
-            part = ids.value_counts()
-            counts = part if counts is None else counts.add(part, fill_value=0)
-        if counts is None:
-            return
-        total = int(counts.sum())
-        if len(counts) > counters:
-            floor = counts.nlargest(counters + 1).iloc[-1]
-            counts = counts[counts > floor] - floor
-        out = pd.DataFrame({"CONSTITUENT_ID": counts.index.astype("int64"),
-                            "lines": counts.values.astype("int64")})
-        yield pd.concat([out, pd.DataFrame({"CONSTITUENT_ID": [None], "lines": [total]})],
-                        ignore_index=True).astype({"CONSTITUENT_ID": "Int64"})
-    return summarize
-
-
-def heavy_hitter_donors(lines: DataFrame, share: float = 0.01, counters: int = HEAVY_COUNTERS) -> DataFrame:
-    """Constituents with at least ``share`` of all raw lines with a giver.
-
-    One scan: each partition ships at most ``counters`` key counts, so the
-    shuffle is bounded by the partition count, not by the number of donors.
-    With L lines, reported counts undercount by at most L / (counters + 1); a
-    key is reported when its count reaches ``share * L`` less that bound, so
-    every key at ``share`` or more appears.
+    Lines are counted before the shuffle, so a donor with a tenth of all lines
+    costs one row a task.
     """
-    summaries = (lines.select("CONSTITUENT_ID")
-                 .mapInPandas(_misra_gries(counters), "CONSTITUENT_ID bigint, lines bigint"))
-    merged = summaries.groupBy("CONSTITUENT_ID").agg(F.sum("lines").alias("lines"))
+    counts = lines.filter(F.col("CONSTITUENT_ID").isNotNull()).groupBy("CONSTITUENT_ID").agg(
+        F.count(F.lit(1)).alias("lines"))
     ensure_checkpoint_dir(lines.sparkSession)
-    merged = merged.checkpoint(eager=True)
-    total = merged.filter(F.col("CONSTITUENT_ID").isNull()).first()
-    total_lines = int(total["lines"]) if total else 0
-    error = total_lines / (counters + 1)
-    return merged.filter(F.col("CONSTITUENT_ID").isNotNull()
-                         & (F.col("lines") >= F.lit(share * total_lines - error)))
+    counts = counts.checkpoint(eager=True)
+    total = counts.agg(F.sum("lines").alias("lines"))
+    return counts.join(F.broadcast(total.withColumnRenamed("lines", "total")),
+                       F.col("lines") >= share * F.col("total")).select("CONSTITUENT_ID", "lines")
 
 
 def approx_median_gift_by_fund(lines: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:

@@ -57,6 +57,12 @@ def undated_donor_count(constituents: DataFrame, summary: DataFrame) -> DataFram
                     count_job("master").alias("master_undated"))
 
 
+def profile_undated_count(constituents: DataFrame) -> int:
+    """Donors whose own profile has no usable last gift date."""
+    dated = F.coalesce(parse_date_text("LAST_GIFT_DATE_TRANS"), parse_date_text("LAST_GIFT_DATE"))
+    return constituents.filter((F.col("TOTAL_GIFTS") > 0) & dated.isNull()).count()
+
+
 def _text(c: Column, kind: str) -> Column:
     if kind == "count":
         return c.cast("string")

@@ -221,8 +221,8 @@ def cluster_rfm(master: DataFrame, k: int = 5, seed: int = 7) -> tuple[DataFrame
     centres are ``k`` points and are applied as a literal lookup.
     """
     scores = ["R_Score", "F_Score", "M_Score"]
-    scored = master.filter(F.col("R_Score").isNotNull() & F.col("F_Score").isNotNull()
-                           & F.col("M_Score").isNotNull())
+    # Constituents that were not scored hold 0.
+    scored = master.filter(F.col("R_Score") > 0)
     points = VectorAssembler(inputCols=scores, outputCol="features").transform(
         scored.select(CID, *scores, "RFM_Segment"))
     points = points.persist(StorageLevel.MEMORY_AND_DISK)

@@ -34,8 +34,9 @@ def test_kmeans_assigns_nearest_centre(spark, sf001):
     master = catalog.master_table(spark, sf001)
     clustered, centres = models.cluster_rfm(master, k=4)
     rows = clustered.toPandas()
-    scored = master.filter("R_Score IS NOT NULL AND F_Score IS NOT NULL AND M_Score IS NOT NULL").count()
+    scored = master.filter("R_Score BETWEEN 1 AND 5").count()
     assert len(rows) == scored and len(centres) == 4
+    assert rows["R_Score"].min() >= 1
     points = rows[["R_Score", "F_Score", "M_Score"]].to_numpy(float)
     dist = np.linalg.norm(points[:, None, :] - np.array(centres)[None, :, :], axis=2)
     assert np.allclose(dist[np.arange(len(rows)), rows["cluster"]], dist.min(axis=1))
