@@ -34,7 +34,7 @@ WORD_END = "</w>"
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 #: Python also splits at these four control characters; Unicode has them as no white space.
 SEPARATORS = re.compile("[\x1c-\x1f]")
-WHITE_SPACE = re.compile("[\t-\r \x85\xa0  -     　]+")
+WHITE_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")    　]+")
 REMEMBERED_STEPS, REMEMBERED_WORDS, REMEMBERED_CHUNKS = 500_000, 500_000, 200_000
 
 
