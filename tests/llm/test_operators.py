@@ -195,3 +195,13 @@ def test_empty_tables(spark, docs):
     empty = spark.createDataFrame([], "vec_id long, embedding array<float>, page_id long, url string")
     rules = spark.createDataFrame(url_rules.PAGE_RULES, "verdict string, host string, path string")
     assert not vectors.nearest(empty, empty).count() and not url_rules.judge_urls(empty, rules).count()
+
+
+def test_lines_are_alike_by_letters_and_very_long_ones_by_words(spark):
+    words = [f"word{chr(97 + i % 26)}{chr(97 + i // 26 % 26)}" for i in range(400)]
+    long, shifted, other = " ".join(words), " ".join(["new", *words[:390]]), " ".join(reversed(words))
+    pairs = [("abcdefghij", "abcdefghxy", True), ("abcdefghij", "abcdefgxyz", False), ("", "", True),
+             (long, long, True), (long, shifted, True), (long, other, False), (long, "abc", False)]
+    found = (spark.createDataFrame(pairs, "a string, b string, alike boolean")
+             .select("alike", line_dedup.edit_similar(F.col("a"), F.col("b"), 80).alias("found")).collect())
+    assert [r.found for r in found] == [r.alike for r in found]
