@@ -8,8 +8,6 @@ so large exports should arrive as many files.
 
 from __future__ import annotations
 
-from pathlib import Path
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,9 +23,7 @@ _NO_NULL_TOKEN = "\u0000"
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
-def _reader(spark: SparkSession, schema: T.StructType, path: str):
-    if "://" not in path and not Path(path).exists():
-        raise FileNotFoundError(f"CSV input not found: {path}")
+def _reader(spark: SparkSession, schema: T.StructType):
     return (spark.read.schema(schema)
             .option("header", True).option("escape", '"').option("multiLine", True)
             .option("nullValue", _NO_NULL_TOKEN)
@@ -42,11 +38,12 @@ def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType,
 
     Every field is first read as text; the empty field and each of
     ``null_tokens`` (default :data:`NULL_TOKENS`) become null in any column;
-    the rest is cast to the declared type, text kept exactly as written.
+    the rest is cast to the declared type, text kept exactly as written. A path
+    that does not exist raises Spark's ``AnalysisException``.
     """
     tokens = NULL_TOKENS if null_tokens is None else null_tokens
     as_text = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
-    raw = _reader(spark, as_text, path).csv(path)
+    raw = _reader(spark, as_text).csv(path)
     missing = [""] + list(tokens)
     cleaned = [F.when(F.col(f.name).isin(missing), F.lit(None)).otherwise(F.col(f.name))
                .cast(f.dataType).alias(f.name) for f in schema.fields]
@@ -66,4 +63,4 @@ def write_csv(df: DataFrame, path: str) -> None:
 def read_csv_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read back a folder written by :func:`write_csv` with its schema:
     empty strings stay empty, nulls stay null."""
-    return _reader(spark, schema, path).csv(path)
+    return _reader(spark, schema).csv(path)
