@@ -79,7 +79,7 @@ def recipe_rows(frames: Iterable[pd.DataFrame], id_bytes: int) -> Iterator[pd.Da
 
 
 def exact_groups(docs: DataFrame, id_bytes: int = ID_BYTES) -> DataFrame:
-    """Tell for each row of ``docs`` (doc_id, text) which equal text stays.
+    """Tell for each row of a stored table (doc_id, text) which equal text stays.
 
     Texts are equal when identical after lower-casing A-Z. Of equal texts the
     row with the largest doc_id stays; of repeated rows exactly one. A null text

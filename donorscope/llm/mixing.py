@@ -54,7 +54,7 @@ def source_targets(totals: DataFrame, weights: tuple[int, ...] = WEIGHTS,
 
 
 def mix(docs: DataFrame, seed: int = 7) -> DataFrame:
-    """Decide how often each row of ``docs`` (doc_id, text, source) enters the mix.
+    """Decide how often each row of a stored table (doc_id, text, source) enters the mix.
 
     Returns doc_id, size (words), source_size, target, taken (size times
     copies), copies and row_id. Null and empty texts have size 0; from a source

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from ..session import run_folder
 
 ROW_ID = "row_id"
+#: The lower bits of a row id hold the place in the file.
+ROW_BITS = 40
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -26,9 +28,17 @@ def written(df: DataFrame, name: str) -> DataFrame:
 
 
 def with_row_id(df: DataFrame) -> DataFrame:
-    """Number the rows of a stored table, so that repeated rows can be told apart.
+    """Number the rows of a table stored as Parquet, so that repeated rows can be told apart.
 
-    The numbers depend on how Spark splits the files, so they are the same each
-    time one session reads one stored table, which is all that callers rely on.
+    A number holds the place of the row's file among the sorted files of the table, and the row's
+    place in that file. It stays the same however Spark splits the files over tasks, so rows can be
+    read again by it at any time.
     """
-    return df.withColumn(ROW_ID, F.monotonically_increasing_id())
+    # Without a host, these names have three slashes and those of the rows one.
+    names = sorted(name.replace(":///", ":/", 1) for name in df.inputFiles())
+    files = df.sparkSession.createDataFrame(list(enumerate(names)), "file_place long, file_name string")
+    rows = df.select("*", F.col("_metadata.file_path").alias("row_file"), F.col("_metadata.row_index").alias("row_place"))
+    known = F.coalesce("file_place", F.raise_error(F.concat(F.lit("not a file of this table: "), "row_file")).cast("long"))
+    return (rows.join(F.broadcast(files), F.col("row_file") == F.col("file_name"), "left")
+            .select(*[F.col(f"`{c}`") for c in df.columns],
+                    (F.shiftleft(known, ROW_BITS) + F.col("row_place")).alias(ROW_ID)))

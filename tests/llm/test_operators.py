@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from donorscope.llm import (bpe, exact_dedup, language, line_dedup, lm_score, mixing, near_dedup, toxicity, url_rules,
                             vectors)
+from donorscope.llm.storage import with_row_id
 
 WORDS = re.compile(rb"[^\x20\x09-\x0D]+")
 
@@ -41,6 +42,19 @@ def docs(spark, texts, tmp_path_factory):
     return spark.read.parquet(path)
 
 
+def test_row_ids_do_not_depend_on_file_splits(spark, docs):
+    def ids():
+        return sorted((r.doc_id, r.row_id) for r in with_row_id(docs.select("doc_id", "text")).collect())
+
+    before, setting = ids(), "spark.sql.files.maxPartitionBytes"
+    usual = spark.conf.get(setting)
+    try:
+        spark.conf.set(setting, "1k")
+        assert ids() == before and len({i for _, i in before}) == docs.count()
+    finally:
+        spark.conf.set(setting, usual)
+
+
 def test_exact_groups_survive_shared_chunk_ids(docs):
     rows = docs.collect()
     groups = defaultdict(list)
