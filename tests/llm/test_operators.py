@@ -199,6 +199,24 @@ def test_lines_with_small_changes_go(spark, tmp_path):
     assert found[2].text == "other words come before the line" and found[5].text is None
 
 
+def test_lines_with_several_changed_words_go(spark, tmp_path):
+    draw = random.Random(11)
+
+    def word():
+        return "".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=6))
+
+    common, rows = [word() for _ in range(300)], []
+    for n, changes in [(6, 1), (10, 2), (20, 2), (20, 4), (200, 4), (200, 20)] * 8:
+        line = draw.choices(common, k=n)
+        changed = list(line)
+        for place in draw.sample(range(n), changes):
+            changed[place] = word()
+        rows += [(len(rows), " ".join(line)), (len(rows) + 1, " ".join(changed))]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "t"))
+    found = line_dedup.drop_repeated_lines(spark.read.parquet(str(tmp_path / "t"))).where("size(dropped) = 1").collect()
+    assert sorted(r.doc_id for r in found) == list(range(1, len(rows), 2))
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert not exact_dedup.exact_groups(none).count() and not mixing.mix(none).count()
