@@ -192,10 +192,10 @@ def test_neighbours_against_brute_force(spark):
 def test_lines_with_small_changes_go(spark, tmp_path):
     line = "This offer ends when the last box of pears has left our store"
     rows = [(1, f"{line}\nshort line\nfirst text stays here as it is"), (2, f"other words come before the line\n{line}!"),
-            (3, line.replace("pears", "plums")), (4, "short line"), (5, None), (6, "")]
+            (3, line.replace("pears", "plums")), (4, "Short line.\n\nshort lime\n\n漢字漢字"), (5, None), (6, ""), (7, "漢字漢字")]
     spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "t"))
     found = {r.doc_id: r for r in line_dedup.drop_repeated_lines(spark.read.parquet(str(tmp_path / "t"))).collect()}
-    assert {i: r.dropped for i, r in found.items()} == {1: [], 2: [1], 3: [0], 4: [], 5: [], 6: []}
+    assert {i: r.dropped for i, r in found.items()} == {1: [], 2: [1], 3: [0], 4: [0], 5: [], 6: [], 7: [0]}
     assert found[2].text == "other words come before the line" and found[5].text is None
 
 
