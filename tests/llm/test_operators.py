@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from donorscope.llm import (bpe, exact_dedup, language, line_dedup, lm_score, mixing, near_dedup, toxicity, url_rules,
                             vectors)
+from donorscope.llm.sampling import sample_per_label
 from donorscope.llm.storage import with_row_id
 
 WORDS = re.compile(rb"[^\x20\x09-\x0D]+")
@@ -145,6 +146,16 @@ def test_language_on_held_out_documents(spark, sf01, docs):
     assert language.guess(None, tools)[0] == language.guess("12 !", tools)[0] == "und"
 
 
+def test_samples_are_cut_in_each_task(spark):
+    rows = spark.range(5000).selectExpr("id as doc_id", "if(id % 10 = 0, 1, if(id % 7 = 0, null, 0)) as label")
+    found = sample_per_label(rows, 1500)
+    first = [r.doc_id for r in rows.where("label = 0").orderBy(F.xxhash64("doc_id"), "doc_id").limit(1500).collect()]
+    got = found.collect()
+    assert {r.doc_id for r in got if r.label == 0} == set(first) and sum(r.label for r in got) == 500
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "TakeOrderedAndProject" in plan and "Window" not in plan
+
+
 def test_toxicity_finds_the_sentence(spark):
     draw = random.Random(3)
     clean = [". ".join(" ".join(draw.choices("sun rain wind snow hail fog".split(), k=5)) for _ in range(6))
