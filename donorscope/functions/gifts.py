@@ -29,3 +29,9 @@ def month_text(c: Column | str = "GIFT_DATE") -> Column:
 def is_counted(amount: str = "GIFT_AMOUNT") -> Column:
     """A positive gift with a giver and a date."""
     return F.col("CONSTITUENT_ID").isNotNull() & F.col("GIFT_DATE").isNotNull() & (F.col(amount) > 0)
+
+
+def lag_days() -> Column:
+    """Whole days from GIFT_DATE to the UTC date of ENTERED_AT, whatever the session's time zone."""
+    posted_day = F.floor(F.unix_seconds("ENTERED_AT") / 86_400)
+    return (posted_day - F.unix_date("GIFT_DATE")).cast("int")

@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import as_of_value
-from ..functions.gifts import gift_type, is_counted, month_text
+from ..functions.gifts import gift_type, is_counted, lag_days, month_text
 from ..operators.current import current_gifts, distinct_lines
-from ..operators.order_stats import lexicographic_order_statistics
+from ..operators.order_stats import order_statistics
+from ..session import ensure_checkpoint_dir
 
 CID = "CONSTITUENT_ID"
 AMOUNT = "GIFT_AMOUNT"
@@ -300,24 +301,29 @@ def top_donors(lines: DataFrame, constituents: DataFrame, top: int = 100) -> Dat
 def giving_concentration(lines: DataFrame, percents=(1, 5, 10, 20, 50)) -> DataFrame:
     """Share of net giving from the top p percent of donors.
 
-    The k-th largest donor is an exact order statistic of (-net, key); the top
-    share is then one conditional sum - no global sort of all donors.
+    Donors' totals are worked out once and checkpointed. The k-th largest donor
+    is an exact order statistic of (-net, key); the top share is then one
+    conditional sum - no global sort of all donors.
     """
-    donors = _donor_net(lines).filter(F.col("net_amount") > 0).select(
-        CID, (-F.col("net_amount")).alias("_neg"), "net_amount")
+    spark = lines.sparkSession
+    ensure_checkpoint_dir(spark)
+    donors = (_donor_net(lines).filter(F.col("net_amount") > 0)
+              .select(CID, "net_amount").checkpoint(eager=True))
     totals = donors.agg(F.count(F.lit(1)).alias("n"), F.sum("net_amount").alias("t")).first()
     n, total = int(totals["n"]), totals["t"]
-    spark = lines.sparkSession
     schema = "top_percent int, donors bigint, amount decimal(28,2), share double"
     if n == 0:
         return spark.createDataFrame([], schema)
     ks = {p: -(-n * p // 100) for p in percents}
-    cuts = lexicographic_order_statistics(donors, ["_neg", CID], sorted({k - 1 for k in ks.values()}), n=n)
-    sums = donors.agg(*[
-        F.sum(F.when((F.col("_neg") < F.lit(cuts[k - 1][0])) |
-                     ((F.col("_neg") == F.lit(cuts[k - 1][0])) & (F.col(CID) <= F.lit(cuts[k - 1][1]))),
-                     F.col("net_amount"))).alias(f"p{p}")
-        for p, k in ks.items()]).first()
+    ranked = donors.select(F.lit(0).alias("g"), (-F.col("net_amount")).alias("v"), F.col(CID).alias("v2"))
+    cuts = order_statistics(ranked, {0: [k - 1 for k in ks.values()]})[0]
+
+    def within(k: int):
+        last = cuts[k - 1]
+        return (-F.col("net_amount") < F.lit(last.value)) | (
+            (-F.col("net_amount") == F.lit(last.value)) & (F.col(CID) <= F.lit(last.tie_break)))
+
+    sums = donors.agg(*[F.sum(F.when(within(k), F.col("net_amount"))).alias(f"p{p}") for p, k in ks.items()]).first()
     rows = [(p, ks[p], sums[f"p{p}"], float(sums[f"p{p}"]) / float(total)) for p in percents]
     return spark.createDataFrame(rows, schema)
 
@@ -331,7 +337,7 @@ def entry_lag_by_month(lines: DataFrame, late_days: int = 30) -> DataFrame:
     """
     dl = distinct_lines(lines).filter(F.col(DATE).isNotNull())
     lagged = dl.select(month_text().alias("month"),
-                       F.datediff(F.to_date("ENTERED_AT"), F.col(DATE)).alias("lag"))
+                       lag_days().alias("lag"))
     hist = lagged.groupBy("month", "lag").agg(F.count(F.lit(1)).alias("c"))
     upto = Window.partitionBy("month").orderBy("lag").rowsBetween(Window.unboundedPreceding, 0)
     total = Window.partitionBy("month")

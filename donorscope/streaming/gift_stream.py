@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.dates import DEFAULT_AS_OF, as_of_value
+from ..functions.gifts import lag_days
 from ..operators.current import GIFT_KEY, POSTED, current_gifts
 from ..plans import rfm, validation
 from ..plans.gifts import summarize_current
@@ -73,12 +74,6 @@ def is_late(days: int = LATE_DAYS):
     return F.col(DATE).isNull() | (F.col(POSTED) > day_end_plus(DATE, days))
 
 
-def lag_days():
-    """Whole days from GIFT_DATE to the UTC date of ENTERED_AT."""
-    posted_day = F.floor(F.unix_seconds(F.col(POSTED)) / SECONDS_PER_DAY)
-    return (posted_day - F.unix_date(F.col(DATE))).cast("int")
-
-
 class GiftStreamJob:
     """One streaming job: its output folder, its batch handler and its result."""
 
