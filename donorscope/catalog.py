@@ -1,10 +1,12 @@
 """Every job of the library as a function of (spark, data_dir).
 
 ``data_dir`` is a folder holding the tables as ``<table>.parquet`` datasets
-(``constituents``, ``gift_summary``, ``gifts``). Jobs that persist a table
-write it under a fresh run folder inside ``spark.checkpoint.dir`` (the shared
-folder of the cluster) and return what they wrote; the others return a lazy
-DataFrame for the caller to write or collect.
+(``constituents``, ``gift_summary``, ``gifts``). Jobs that persist a table take
+the folder to publish it in as ``output``; without one they use a folder named
+for the job inside ``spark.checkpoint.dir`` (the shared folder of the cluster).
+Each run replaces the one before as a whole (see ``sources.sinks``), and
+returns what it wrote. The other jobs return a lazy DataFrame for the caller to
+write or collect.
 """
 
 from __future__ import annotations
@@ -14,13 +16,15 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from .functions.dates import DEFAULT_AS_OF
-from .plans import approx, audits, gifts, history, matching, models, reconcile, reports, rfm, validation
-from .session import run_folder
+from .plans import (approx, audits, backtest, cleaning, gifts, history, matching, models, portfolios, reconcile,
+                    reports, rfm, validation)
+from .session import checkpoint_root, run_folder
 from .sources import csv
-from .sources.sinks import write_and_read_back, write_table
+from .sources.sinks import Version, publish, published, write_table
 from .streaming import gift_stream
-from .sources.tables import (CONSTITUENTS_SCHEMA, KEY, read_constituents, read_gift_summary,
-                             read_gifts, require_unique_keys, table_path)
+from .streaming.landing import land_in_posting_order
+from .sources.tables import (CONSTITUENTS_SCHEMA, GIFT_SUMMARY_SCHEMA, KEY, read_constituents, read_gift_summary,
+                             read_gifts, require_unique_keys, table_path, unknown_columns)
 
 log = logging.getLogger(__name__)
 
@@ -37,6 +41,11 @@ def gifts_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_gifts(spark, table_path(data_dir, "gifts"))
 
 
+def _output(spark: SparkSession, job: str, output: str | None) -> str:
+    """Where a job publishes its tables."""
+    return output or f"{checkpoint_root(spark)}/donorscope-tables/{job}"
+
+
 def _profile_inputs(spark, data_dir):
     return constituents_table(spark, data_dir), gift_summary_table(spark, data_dir)
 
@@ -47,21 +56,21 @@ def master_table(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF)
     """The master table as a lazy DataFrame (inputs checked for unique keys)."""
     constituents, summary = _profile_inputs(spark, data_dir)
     require_unique_keys({"constituents": constituents, "gift_summary": summary})
-    return rfm.rfm_master(constituents, summary, as_of)
+    return rfm.rfm_master(constituents, summary, as_of, unknown_columns(summary, GIFT_SUMMARY_SCHEMA))
 
 
-def rfm_master(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def rfm_master(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, output: str | None = None) -> DataFrame:
     """Reconcile, score and segment; write the master table and return it."""
-    return write_and_read_back(master_table(spark, data_dir, as_of), run_folder(spark, "rfm_master"))
+    return publish(master_table(spark, data_dir, as_of), _output(spark, "rfm_master", output))
 
 
-def rfm_profile(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def rfm_profile(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, output: str | None = None) -> DataFrame:
     """Score constituents from their own profile; report undated donors; write the table."""
     constituents = constituents_table(spark, data_dir)
     require_unique_keys({"constituents": constituents})
     log.info("%d donors have no usable last gift date", audits.profile_undated_count(constituents))
     scored = rfm.rfm_profile(constituents, as_of)
-    return write_and_read_back(scored, run_folder(spark, "rfm_profile"))
+    return publish(scored, _output(spark, "rfm_profile", output))
 
 
 def reconcile_constituents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,25 +190,56 @@ def reconciliation_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- gift lines ----------------------------------------------------------------
 
-def gift_intake_current(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current gift table: collapse double imports, apply corrections; written out."""
-    current = gifts.gift_intake_current(gifts_table(spark, data_dir))
-    return write_and_read_back(current, run_folder(spark, "gift_intake_current"))
+def gift_intake_current(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Collapse double imports and apply corrections, and merge the result into the current gift table.
+
+    With ``output``, gifts already in that folder's table stay unless a line posted later replaces
+    them, and lines merged before change nothing. Without, the table is made of these lines alone.
+    """
+    lines = gifts_table(spark, data_dir)
+    folder = output or run_folder(spark, "gift_intake_current")
+    current, posted = gifts.merge_intake(
+        lines, published(spark, folder, "gifts"), published(spark, folder, "posted"))
+    with Version(spark, folder) as version:
+        posted = version.write("posted", posted)
+        return version.write("gifts", gifts.with_line_counts(current, posted))
 
 
-def gift_summary_from_gifts(spark: SparkSession, data_dir: str) -> DataFrame:
+def gift_summary_from_gifts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The per-constituent gift summary from current lines; written out."""
     summary = gifts.gift_summary_from_gifts(gifts_table(spark, data_dir))
-    return write_and_read_back(summary, run_folder(spark, "gift_summary_from_gifts"))
+    return publish(summary, _output(spark, "gift_summary_from_gifts", output))
 
 
-def rfm_master_from_gifts(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Whole chain from raw lines: build and write the summary, then the master table."""
+def rfm_master_from_gifts(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
+                          output: str | None = None) -> DataFrame:
+    """Whole chain from raw lines: the summary and the master table, published together."""
     constituents = constituents_table(spark, data_dir)
     require_unique_keys({"constituents": constituents})
-    summary = gift_summary_from_gifts(spark, data_dir)
-    master = rfm.rfm_master(constituents, summary, as_of)
-    return write_and_read_back(master, run_folder(spark, "rfm_master_from_gifts"))
+    with Version(spark, _output(spark, "rfm_master_from_gifts", output)) as version:
+        summary = version.write("gift_summary", gifts.gift_summary_from_gifts(gifts_table(spark, data_dir)))
+        return version.write("master", rfm.rfm_master(constituents, summary, as_of))
+
+
+def constituents_merge_clean(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Constituents with tidy values and last gift dates from the gift lines; written out."""
+    cleaned = cleaning.constituents_merge_clean(constituents_table(spark, data_dir), gifts_table(spark, data_dir))
+    return publish(cleaned, _output(spark, "constituents_merge_clean", output))
+
+
+def segment_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the segments known at the start of 2025 gave in that year."""
+    return backtest.segment_backtest(gifts_table(spark, data_dir))
+
+
+def fundraiser_portfolios(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """The master table's actionable donors, dealt evenly to two fundraisers."""
+    return portfolios.fundraiser_portfolios(master_table(spark, data_dir, as_of))
+
+
+def fund_switching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Donors whose largest fund changes from one year to the next."""
+    return gifts.fund_switching(gifts_table(spark, data_dir))
 
 
 def duplicate_gift_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -336,92 +376,107 @@ def constituents_from_csv(spark: SparkSession, path: str) -> DataFrame:
     return csv.read_csv_typed(spark, path, CONSTITUENTS_SCHEMA)
 
 
-def master_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the master table as a CSV folder and return what reads back from it."""
+def master_csv_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the master table as a CSV folder, replacing earlier output, and return what reads back from it."""
     master = master_table(spark, data_dir)
-    folder = run_folder(spark, "master_csv_export")
+    folder = output or _output(spark, "master_csv_export", None)
     csv.write_csv(master, folder)
     return csv.read_csv_export(spark, folder, master.schema)
 
 
+def rfm_master_from_csv(spark: SparkSession, constituents_path: str, summary_path: str, output: str,
+                        as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """The master job from the two CSV exports to a CSV folder at ``output``, replacing what is there.
+
+    Columns are found by name. Those that the job doesn't know stay as text, the constituents' before the
+    summary's. Returns the master table.
+    """
+    constituents = csv.read_csv_typed(spark, constituents_path, CONSTITUENTS_SCHEMA, keep_unknown=True)
+    summary = csv.read_csv_typed(spark, summary_path, GIFT_SUMMARY_SCHEMA, keep_unknown=True)
+    require_unique_keys({"constituents": constituents, "gift_summary": summary})
+    master = publish(rfm.rfm_master(constituents, summary, as_of, unknown_columns(summary, GIFT_SUMMARY_SCHEMA)),
+                     _output(spark, "rfm_master_from_csv", None))
+    csv.write_csv(master, output)
+    return master
+
+
 # ---- streaming ----------------------------------------------------------------
+# These jobs take a folder as ``output`` that holds their tables and progress.
+# Run again with the same folder, a job goes on with the lines posted since.
 
-def gift_lines_stream(spark: SparkSession, data_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """The gifts table's files as a stream of gift lines, oldest file first."""
-    return gift_stream.gift_line_stream(spark, table_path(data_dir, "gifts"), files_per_batch)
+def run_stream(spark: SparkSession, data_dir: str, output: str | None, job: type[gift_stream.GiftStreamJob],
+               *arguments) -> gift_stream.GiftStreamJob:
+    """Stream the gift lines of a folder through a job, in posting order, as far as they go."""
+    folder = output or run_folder(spark, job.name)
+    land_in_posting_order(gifts_table(spark, data_dir), f"{folder}/lines")
+    found = job(f"{folder}/job", *arguments)
+    found.run_available(gift_stream.gift_line_stream(spark, f"{folder}/lines", 1))
+    return found
 
 
-def gift_stream_current(spark: SparkSession, data_dir: str) -> DataFrame:
+def gift_stream_current(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Current gift table maintained by the gift stream."""
-    job = gift_stream.CurrentGiftStream(run_folder(spark, "gift_stream_current"))
-    return job.run_available(gift_lines_stream(spark, data_dir))
+    return run_stream(spark, data_dir, output, gift_stream.CurrentGiftStream).result(spark)
 
 
-def gift_stream_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def gift_stream_summary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Per-constituent gift summary maintained by the gift stream."""
-    job = gift_stream.GiftSummaryStream(run_folder(spark, "gift_stream_summary"))
-    return job.run_available(gift_lines_stream(spark, data_dir))
+    return run_stream(spark, data_dir, output, gift_stream.GiftSummaryStream).result(spark)
 
 
-def gift_stream_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def gift_stream_daily_totals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Totals per gift date over on-time lines; days are emitted once closed."""
-    job = gift_stream.DailyTotalsStream(run_folder(spark, "gift_stream_daily_totals"))
-    return job.run_available(gift_lines_stream(spark, data_dir))
+    return run_stream(spark, data_dir, output, gift_stream.DailyTotalsStream).result(spark)
 
 
-def closed_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def closed_daily_totals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Days the daily-totals stream has closed, each once, with its totals at closing."""
-    job = gift_stream.DailyTotalsStream(run_folder(spark, "gift_stream_daily_totals"))
-    job.run_available(gift_lines_stream(spark, data_dir))
-    return job.closed_days(spark)
+    return run_stream(spark, data_dir, output, gift_stream.DailyTotalsStream).closed_days(spark)
 
 
-def late_gift_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_gift_quarantine(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Late or undated lines set aside by the daily-totals stream."""
-    job = gift_stream.DailyTotalsStream(run_folder(spark, "gift_stream_daily_totals"))
-    job.run_available(gift_lines_stream(spark, data_dir))
-    return job.late_lines(spark)
+    return run_stream(spark, data_dir, output, gift_stream.DailyTotalsStream).late_lines(spark)
 
 
-def new_donor_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def new_donor_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each constituent's first posted line, announced once."""
-    job = gift_stream.NewDonorStream(run_folder(spark, "new_donor_stream"))
-    return job.run_available(gift_lines_stream(spark, data_dir))
+    return run_stream(spark, data_dir, output, gift_stream.NewDonorStream).result(spark)
 
 
-def large_gift_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def large_gift_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """One alert per gift reaching 10,000."""
-    job = gift_stream.LargeGiftAlerts(run_folder(spark, "large_gift_alerts"))
-    return job.run_available(gift_lines_stream(spark, data_dir))
+    return run_stream(spark, data_dir, output, gift_stream.LargeGiftAlerts).result(spark)
 
 
-def hourly_posting_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_posting_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Distinct lines and amount per UTC hour of posting."""
-    job = gift_stream.HourlyPostingCounts(run_folder(spark, "hourly_posting_counts"))
-    return job.run_available(gift_lines_stream(spark, data_dir))
+    return run_stream(spark, data_dir, output, gift_stream.HourlyPostingCounts).result(spark)
+
+
+def _validation_stream(spark, data_dir, as_of, output):
+    return run_stream(spark, data_dir, output, gift_stream.GiftStreamValidation,
+                      constituents_table(spark, data_dir), as_of)
 
 
-def gift_stream_validation(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def gift_stream_validation(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
+                           output: str | None = None) -> DataFrame:
     """Problems of streamed gift lines, checked against the constituent table."""
-    job = gift_stream.GiftStreamValidation(run_folder(spark, "gift_stream_validation"),
-                                           constituents_table(spark, data_dir), as_of)
-    return job.run_available(gift_lines_stream(spark, data_dir))
+    return _validation_stream(spark, data_dir, as_of, output).result(spark)
 
 
-def gift_stream_clean_lines(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def gift_stream_clean_lines(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
+                            output: str | None = None) -> DataFrame:
     """Streamed gift lines that passed validation, each once with its copies."""
-    job = gift_stream.GiftStreamValidation(run_folder(spark, "gift_stream_validation"),
-                                           constituents_table(spark, data_dir), as_of)
-    job.run_available(gift_lines_stream(spark, data_dir))
-    return job.clean_lines(spark)
+    return _validation_stream(spark, data_dir, as_of, output).clean_lines(spark)
 
 
-def rfm_master_incremental(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def rfm_master_incremental(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
+                           output: str | None = None) -> DataFrame:
     """The master table kept current from the gift stream."""
     constituents = constituents_table(spark, data_dir)
     require_unique_keys({"constituents": constituents})
-    job = gift_stream.IncrementalMaster(run_folder(spark, "rfm_master_incremental"), constituents, as_of)
-    return job.run_available(gift_lines_stream(spark, data_dir))
+    return run_stream(spark, data_dir, output, gift_stream.IncrementalMaster, constituents, as_of).result(spark)
 
 
 # ---- learned scores ----------------------------------------------------------------

@@ -29,6 +29,26 @@ def gift_intake_current(lines: DataFrame) -> DataFrame:
     return current_gifts(lines, with_line_count=True)
 
 
+def merge_intake(lines: DataFrame, current: DataFrame | None,
+                 posted: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+    """Merge gift lines into the current gifts and into ``posted``, the copies seen of each line.
+
+    The line posted last wins. A line merged again counts its copies once, so a
+    repeated run changes nothing. Either table may be None before the first run.
+    """
+    latest = current_gifts(lines)
+    copies = lines.groupBy("GIFT_ID", "ENTERED_AT").agg(F.count(F.lit(1)).alias("copies"))
+    if current is not None:
+        latest = current_gifts(current.drop("n_lines").unionByName(latest))
+        copies = copies.unionByName(posted).groupBy("GIFT_ID", "ENTERED_AT").agg(F.max("copies").alias("copies"))
+    return latest, copies
+
+
+def with_line_counts(current: DataFrame, posted: DataFrame) -> DataFrame:
+    """Current gifts with ``n_lines``, the raw lines of each, copies included."""
+    return current.join(posted.groupBy("GIFT_ID").agg(F.sum("copies").alias("n_lines")), "GIFT_ID")
+
+
 def gift_summary_from_gifts(lines: DataFrame) -> DataFrame:
     """Per constituent: current gift count, last and first gift date, net amount.
 
@@ -187,6 +207,23 @@ def fund_retention_by_year(lines: DataFrame) -> DataFrame:
                     (F.col("retained") / F.col("_prev")).alias("retention_rate")))
 
 
+def fund_switching(lines: DataFrame) -> DataFrame:
+    """Donors whose largest fund differs from the year before, per pair of funds.
+
+    Lines reduce to one sum per donor, year and fund, then to one fund per donor
+    and year (of equal sums the first by name), so a window holds one row a year.
+    """
+    cur = current_gifts(lines, ["FUND_CODE", CID, DATE, AMOUNT]).filter(is_counted())
+    sums = cur.groupBy(CID, F.year(DATE).alias("year"), "FUND_CODE").agg(F.sum(AMOUNT).alias("amount"))
+    largest = sums.groupBy(CID, "year").agg(
+        F.min(F.struct((-F.col("amount")).alias("rank"), "FUND_CODE"))["FUND_CODE"].alias("to_fund"))
+    by_donor = Window.partitionBy(CID).orderBy("year")
+    moves = (largest.withColumns({"from_fund": F.lag("to_fund").over(by_donor), "before": F.lag("year").over(by_donor)})
+             .filter((F.col("before") == F.col("year") - 1) & (F.col("from_fund") != F.col("to_fund"))))
+    return (moves.groupBy("from_fund", "to_fund", CID).agg(F.count(F.lit(1)).alias("n"))
+            .groupBy("from_fund", "to_fund").agg(F.count(F.lit(1)).alias("donors"), F.sum("n").alias("switches")))
+
+
 def first_gift_cohorts(lines: DataFrame) -> DataFrame:
     """Donors and amount per (first-gift year cohort, gift year)."""
     years = _donor_years(lines)

@@ -6,8 +6,6 @@ window runs over the aggregated rows only (at most a few hundred groups).
 
 from __future__ import annotations
 
-from pathlib import Path
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -105,19 +103,3 @@ def campaign_response_by_segment(lines: DataFrame, master: DataFrame) -> DataFra
     return joined.groupBy("CAMPAIGN_CODE", F.coalesce(F.col(SEGMENT), F.lit(UNMATCHED)).alias(SEGMENT)).agg(
         F.sum("gifts").alias("gifts"), F.count(cid).alias("donors"),
         F.sum("net_amount").alias("net_amount"))
-
-
-# DuckDB reference SQL of campaign_response_by_segment over the views
-# constituents, gift_summary and gifts; the master table is the master job's SQL.
-CAMPAIGN_RESPONSE_BY_SEGMENT_SQL = (
-    "WITH master AS (\n" + Path(__file__).with_name("rfm_master.sql").read_text() + "\n"
-    """), cur AS (
-  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY GIFT_ID ORDER BY ENTERED_AT DESC) AS rn
-                 FROM gifts) t
-  WHERE rn = 1 AND CAMPAIGN_CODE IS NOT NULL
-)
-SELECT c.CAMPAIGN_CODE, coalesce(m.RFM_Segment, 'Unmatched') AS RFM_Segment, count(*) AS gifts,
-       count(DISTINCT c.CONSTITUENT_ID) AS donors, sum(c.GIFT_AMOUNT) AS net_amount
-FROM cur c LEFT JOIN master m ON c.CONSTITUENT_ID = m.CONSTITUENT_ID
-GROUP BY c.CAMPAIGN_CODE, coalesce(m.RFM_Segment, 'Unmatched')
-""")

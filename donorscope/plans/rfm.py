@@ -10,6 +10,7 @@ plain comparisons against literals, fused into the scan-and-join stage.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +22,8 @@ from ..functions.scoring import (QUINTILES, QuintileCut, bin_from_cut, edge_posi
 from ..functions.segments import MASTER_UNSCORED, PROFILE_UNSCORED, segment_label
 from ..operators.order_stats import order_statistics
 from ..operators.ranking import global_row_number
+from ..session import run_folder
+from ..sources.sinks import write_and_read_back
 from ..sources.tables import KEY
 from .reconcile import RELIABLE_COUNT, RELIABLE_LAST, reconcile_constituents, reliable_summary
 
@@ -145,10 +148,15 @@ def master_cuts(reconciled: DataFrame, as_of, **kw) -> RfmCuts:
     return compute_cuts(scoring_population(reconciled, "LAST_GIFT_DATE", as_of), **kw)
 
 
-def rfm_master(constituents: DataFrame, summary: DataFrame, as_of=None, **kw) -> DataFrame:
-    """The master table: reconciled constituents with RFM scores and segments."""
+def rfm_master(constituents: DataFrame, summary: DataFrame, as_of=None, extra: Iterable[str] = (), **kw) -> DataFrame:
+    """The master table: reconciled constituents with RFM scores and segments.
+
+    The reconciled table is written once, so that finding the cut points and
+    scoring don't repeat the join. ``extra`` names summary columns to keep.
+    """
     as_of = as_of_value(as_of)
-    reconciled = reconcile_constituents(constituents, summary)
+    reconciled = write_and_read_back(reconcile_constituents(constituents, summary, extra),
+                                     run_folder(constituents.sparkSession, "reconciled"))
     cuts = master_cuts(reconciled, as_of, **kw)
     return with_scores(reconciled, "LAST_GIFT_DATE", as_of, cuts, MASTER_UNSCORED)
 

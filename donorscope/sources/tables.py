@@ -1,7 +1,9 @@
 """Declared schemas and Parquet readers for the three donor tables.
 
-Reading with a declared schema (never inference) keeps every job independent of
-what a particular export happened to contain, and lets Parquet prune columns.
+Declared columns always have their declared types, whatever a particular file
+holds. Columns that no schema declares stay at the end of constituents and gift
+summary, so that they can pass through to the master table; Parquet reads only
+the columns a job uses.
 """
 
 from __future__ import annotations
@@ -49,12 +51,26 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def unknown_columns(df: DataFrame, schema: T.StructType) -> list[str]:
+    """The columns of ``df`` that ``schema`` doesn't declare."""
+    return [c for c in df.columns if c not in schema.names]
+
+
+def read_declared(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A Parquet table with the declared columns first, cast to their types and
+    null where the table lacks them, then all its other columns."""
+    found = spark.read.parquet(path)
+    declared = [(F.col(f.name) if f.name in found.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                for f in schema.fields]
+    return found.select(*declared, *[F.col(f"`{c}`") for c in unknown_columns(found, schema)])
+
+
 def read_constituents(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(CONSTITUENTS_SCHEMA).parquet(path)
+    return read_declared(spark, path, CONSTITUENTS_SCHEMA)
 
 
 def read_gift_summary(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(GIFT_SUMMARY_SCHEMA).parquet(path)
+    return read_declared(spark, path, GIFT_SUMMARY_SCHEMA)
 
 
 def read_gifts(spark: SparkSession, path: str) -> DataFrame:

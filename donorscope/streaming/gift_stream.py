@@ -15,6 +15,8 @@ of batch bounds.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,6 +30,8 @@ from ..plans.gifts import summarize_current
 from ..sources.tables import GIFTS_SCHEMA, KEY
 from .state import BatchLog, Snapshots, filesystem
 
+log = logging.getLogger(__name__)
+
 DATE = "GIFT_DATE"
 AMOUNT = "GIFT_AMOUNT"
 SECONDS_PER_DAY = 86400
@@ -444,6 +448,8 @@ class IncrementalMaster(GiftStreamJob):
     The running gift summary is the job's state (see :class:`GiftSummaryStream`).
     Quintile edges span all donors, so after each batch's summary upsert the
     master is rescored as a whole and the new version replaces the old one.
+    Early batches can hold too few different donors to score; the master then
+    waits for the next batch, and only the result fails if none can be scored.
     """
 
     name = "rfm_master_incremental"
@@ -457,7 +463,12 @@ class IncrementalMaster(GiftStreamJob):
 
     def process(self, lines: DataFrame, batch_id: int) -> None:
         summary = self.summary.update(lines, batch_id)
-        self.master.write(rfm.rfm_master(self.constituents, summary, self.as_of), batch_id)
+        try:
+            self.master.write(rfm.rfm_master(self.constituents, summary, self.as_of), batch_id)
+        except rfm.ScoringError as problem:
+            log.warning("batch %d leaves the master table as it is: %s", batch_id, problem)
 
     def result(self, spark: SparkSession) -> DataFrame:
+        if self.master.batches(spark)[-1:] != self.summary.summary.batches(spark)[-1:]:
+            return rfm.rfm_master(self.constituents, self.summary.result(spark), self.as_of)
         return self.master.read(spark)

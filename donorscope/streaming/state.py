@@ -20,14 +20,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-PREFIX = "batch="
-
+from ..sources.sinks import filesystem
 
-def filesystem(spark: SparkSession, path: str):
-    """The Hadoop file system holding ``path``, and ``path`` as a Hadoop path."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+PREFIX = "batch="
 
 
 class BatchFolders:

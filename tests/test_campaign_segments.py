@@ -1,17 +1,13 @@
-"""Campaign response per master segment equals its reference SQL, on the table
-with nulls and repeated keys and at sf0.01."""
-
-import pytest
+"""Campaign response per master segment equals its reference SQL on a table with nulls and repeated keys."""
 
 from donorscope import catalog
-from donorscope.plans import reports
+from donorscope.reference import reference_sql
 
 from .compare import assert_same_rows, duckdb_result
 
 
-@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
-def test_matches_reference_sql(spark, data_root, folder):
-    data = f"{data_root}/{folder}"
+def test_matches_reference_sql(spark, data_root):
+    data = f"{data_root}/odd"
     got = catalog.campaign_response_by_segment(spark, data).toPandas()
-    assert_same_rows(got, duckdb_result(data, reports.CAMPAIGN_RESPONSE_BY_SEGMENT_SQL))
+    assert_same_rows(got, duckdb_result(data, reference_sql()["campaign_response_by_segment"]))
     assert got.groupby(["CAMPAIGN_CODE", "RFM_Segment"]).size().max() == 1

@@ -1,21 +1,23 @@
 """Each query with a reference .sql beside its code equals that SQL run in DuckDB."""
 
-from pathlib import Path
-
 import pytest
 
 from donorscope import catalog
-from donorscope.plans import rfm
-from donorscope.streaming import gift_stream
+from donorscope.reference import reference_sql
 
 from .compare import assert_same_rows, duckdb_result
 
-SQL_FILES = sorted([*Path(rfm.__file__).parent.glob("*.sql"),
-                    *Path(gift_stream.__file__).parent.glob("*.sql")])
+SQL = reference_sql()
+
+
+@pytest.mark.parametrize("name", SQL)
+def test_query_matches_reference_sql(spark, sf01, name):
+    got = getattr(catalog, name)(spark, sf01).toPandas()
+    assert_same_rows(got, duckdb_result(sf01, SQL[name]))
 
 
-@pytest.mark.parametrize("sql_file", SQL_FILES, ids=[p.stem for p in SQL_FILES])
-def test_query_matches_reference_sql(spark, sf01, sql_file):
-    want = duckdb_result(sf01, sql_file.read_text())
-    got = getattr(catalog, sql_file.stem)(spark, sf01).toPandas()
-    assert_same_rows(got, want)
+@pytest.mark.parametrize("name,first,last", [("segment_size_report", "count", "RFM_Segment"),
+                                             ("actionable_segment_report", "RFM_Segment", "Size")])
+def test_reports_are_in_order(spark, sf01, name, first, last):
+    got = getattr(catalog, name)(spark, sf01).toPandas()
+    assert got.equals(got.sort_values([first, last], ascending=[first != "count", True]).reset_index(drop=True))
