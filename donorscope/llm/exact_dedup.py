@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .storage import ROW_ID, table, with_row_id, written
+from .storage import ROW_ID, table, whole_rows, with_row_id, written
 
 WINDOW = 16
 SHORTEST, LONGEST = 1_024, 16_384
@@ -109,7 +109,7 @@ def exact_groups(docs: DataFrame, id_bytes: int = ID_BYTES) -> DataFrame:
 def keep_one_of_equal(docs: DataFrame) -> DataFrame:
     """The rows of a stored table that stay when equal texts are dropped."""
     kept = exact_groups(docs).where("kept").select(ROW_ID)
-    return with_row_id(docs).join(kept, ROW_ID, "left_semi").drop(ROW_ID)
+    return whole_rows(docs).join(kept, ROW_ID, "left_semi").select("row.*")
 
 
 def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:

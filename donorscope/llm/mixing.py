@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.ranking import global_row_number
-from .storage import ROW_ID, table, with_row_id
+from .storage import ROW_ID, table, whole_rows, with_row_id
 
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (1, 2, 3)
@@ -95,9 +95,8 @@ def mix(docs: DataFrame, seed: int = 7) -> DataFrame:
 def repeat_to_target(docs: DataFrame) -> DataFrame:
     """The rows of a stored table, each as often as the mix takes it."""
     chosen = mix(docs).where("copies > 0").select(ROW_ID, "copies")
-    return (with_row_id(docs).join(chosen, ROW_ID)
-            .withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
-            .select(*[F.col(f"`{c}`") for c in docs.columns]))
+    return (whole_rows(docs).join(chosen, ROW_ID)
+            .select("row", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select("row.*"))
 
 
 def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:

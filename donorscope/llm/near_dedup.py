@@ -10,6 +10,7 @@ indexed. Candidates are then verified on the whole texts.
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .links import linked_groups
-from .storage import ROW_ID, table, with_row_id, written
+from .storage import ROW_ID, table, whole_rows, with_row_id, written
 
 #: Tokens in more documents than this are frequent.
 FREQUENT = 50
@@ -29,6 +30,7 @@ CLASS_BITS = 26
 #: there are few, single tokens, as their pairs would be too many.
 PAIRED_SIZE = 400
 PROFILE_PARTS = 128
+DOCUMENTS_AT_A_TIME = 500
 #: Candidates up to this number are sent to all executors to pick their texts.
 BROADCAST_IDS = 2_000_000
 
@@ -37,6 +39,8 @@ INVERSE = pow(BASE, -1, 2**64)
 MIX = np.uint64(0xBF58476D1CE4E5B9)
 FACTORS = np.array([0x94D049BB133111EB, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB,
                     0x8EBC6AF09C88C6E3], np.uint64)
+PIECE_BYTES = 1 << 16
+SPACE = re.compile(rb"[\t-\r ]")
 IS_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 
 
@@ -58,8 +62,23 @@ def mixed(values: np.ndarray) -> np.ndarray:
 
 
 def word_hashes(text: str | None) -> np.ndarray:
-    """A 64-bit hash of each word, A-Z in lower case; words end at ASCII white space."""
-    data = np.frombuffer((text or "").encode().lower(), np.uint8)
+    """A 64-bit hash of each word, A-Z in lower case; words end at ASCII white space.
+
+    Long texts are worked through in pieces, which end between words.
+    """
+    data = (text or "").encode().lower()
+    found, start = [], 0
+    while len(data) - start > PIECE_BYTES:
+        space = SPACE.search(data, start + PIECE_BYTES)
+        end = space.start() if space else len(data)
+        found.append(piece_hashes(data[start:end]))
+        start = end
+    found.append(piece_hashes(data[start:]))
+    return np.concatenate(found) if len(found) > 1 else found[0]
+
+
+def piece_hashes(text: bytes) -> np.ndarray:
+    data = np.frombuffer(text, np.uint8)
     inside = np.concatenate([[False], ~IS_SPACE[data], [False]])
     starts, ends = np.flatnonzero(inside[1:] & ~inside[:-1]), np.flatnonzero(inside[:-1] & ~inside[1:])
     up, down = powers(max(16, len(data).bit_length()))
@@ -80,18 +99,19 @@ def shingles(text: str | None, words: int) -> np.ndarray:
 
 
 def count_tokens(frames: Iterable[pd.DataFrame], words: int) -> Iterator[pd.DataFrame]:
-    """In how many documents of a batch each token occurs, by the upper half of its hash."""
+    """In how many of some documents each token occurs, by the upper half of its hash."""
     for frame in frames:
-        tokens = [(shingles(text, words) >> np.uint64(32)).astype(np.uint32).view(np.int32) for text in frame["text"]]
-        found, n = np.unique(np.concatenate(tokens), return_counts=True)
-        yield pd.DataFrame({"token": found, "n": n.astype(np.int32)})
+        for start in range(0, len(frame), DOCUMENTS_AT_A_TIME):
+            tokens = [(shingles(text, words) >> np.uint64(32)).astype(np.uint32).view(np.int32)
+                      for text in frame["text"].iloc[start:start + DOCUMENTS_AT_A_TIME]]
+            found, n = np.unique(np.concatenate(tokens), return_counts=True)
+            yield pd.DataFrame({"token": found, "n": n.astype(np.int32)})
 
 
-def frequency_classes(docs: DataFrame, words: int) -> np.ndarray:
-    """A bit for each class of tokens, set if a token in it is frequent in the whole corpus."""
-    counts = (docs.select("text").mapInPandas(lambda frames: count_tokens(frames, words), "token int, n int")
-              .groupBy("token").agg(F.sum("n").alias("n")).where(F.col("n") > FREQUENT))
-    rows = (counts.selectExpr(f"shiftrightunsigned(token, {32 - CLASS_BITS}) as part")
+def classes_above(counts: DataFrame, most: int) -> np.ndarray:
+    """A bit for each class of tokens, set if a token (token, n) in it counts more than ``most`` over all rows."""
+    rows = (counts.groupBy("token").agg(F.sum("n").alias("n")).where(F.col("n") > most)
+            .selectExpr(f"shiftrightunsigned(token, {32 - CLASS_BITS}) as part")
             .groupBy(F.expr("shiftright(part, 5) as place"))
             .agg(F.expr("bit_or(shiftleft(1L, part & 31)) as bits")).toPandas())
     found = np.zeros(2 ** (CLASS_BITS - 5), np.uint32)
@@ -99,11 +119,15 @@ def frequency_classes(docs: DataFrame, words: int) -> np.ndarray:
     return found
 
 
+def in_classes(tokens: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    part = tokens >> np.uint64(64 - CLASS_BITS)
+    return classes[part >> np.uint64(5)] >> (part & np.uint64(31)).astype(np.uint32) & 1 > 0
+
+
 def index_keys(tokens: np.ndarray, classes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """The keys of a set, and how many of its tokens stand at or after each key's first token."""
     size = len(tokens)
-    part = tokens >> np.uint64(64 - CLASS_BITS)
-    frequent = classes[part >> np.uint64(5)] >> (part & np.uint64(31)).astype(np.uint32) & 1 > 0
+    frequent = in_classes(tokens, classes)
     ordered = np.concatenate([tokens[~frequent], tokens[frequent]])
     rare = size - int(frequent.sum())
     prefix = size - -(-percent * size // 100) + 1
@@ -133,6 +157,16 @@ def describe(frames: Iterable[pd.DataFrame], classes: np.ndarray, words: int, pe
                          pd.DataFrame(rows, columns=["size", "set_id", "profile", "keys", "rest"])], axis=1)
 
 
+def repeated_keys(frames: Iterable[pd.DataFrame], classes: np.ndarray) -> Iterator[pd.DataFrame]:
+    """One row for each key of a set that another set may have as well."""
+    for frame in frames:
+        sizes = frame["keys"].map(len).to_numpy()
+        keys, weights = (np.concatenate([np.empty(0, kind), *frame[c]]) for c, kind in (("keys", np.int64), ("rest", np.int32)))
+        keep = in_classes(keys.view(np.uint64), classes)
+        yield pd.DataFrame({"key": keys[keep], "id": np.repeat(frame[ROW_ID].to_numpy(), sizes)[keep],
+                            "weight": weights[keep], "size": np.repeat(frame["size"].to_numpy(), sizes)[keep]})
+
+
 def enough(shared: Column, a: Column, b: Column, percent: int) -> Column:
     return 100 * shared >= percent * (a + b - shared)
 
@@ -186,7 +220,10 @@ def near_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     """
     spark = docs.sparkSession
     docs = docs.select("doc_id", "text")
-    shared = spark.sparkContext.broadcast(frequency_classes(docs, words))
+    if not 1 <= words <= len(FACTORS) or not 50 <= percent <= 100:
+        raise ValueError(f"shingles have 1 to {len(FACTORS)} words and similarity is 50 to 100 percent")
+    shared = spark.sparkContext.broadcast(classes_above(docs.select("text").mapInPandas(
+        lambda frames: count_tokens(frames, words), "token int, n int"), FREQUENT))
     sets = written(with_row_id(docs).mapInPandas(
         lambda frames: describe(frames, shared.value, words, percent),
         "row_id long, doc_id long, size int, set_id binary, profile binary, keys array<long>, rest array<int>"),
@@ -196,9 +233,12 @@ def near_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     members = written(sets.select("doc_id", ROW_ID, "size", "set_id").join(items, "set_id", "left")
                       .select("doc_id", ROW_ID, "size", F.coalesce("item", ROW_ID).alias("item")), "set-members")
     single = members.where(F.col("item") == F.col(ROW_ID)).select(ROW_ID)
-    postings = (sets.join(single, ROW_ID, "left_semi").where("size > 0")
-                .select(F.col(ROW_ID).alias("id"), "size", F.explode(F.arrays_zip("keys", "rest")).alias("entry"))
-                .select(F.col("entry.keys").alias("key"), "id", F.col("entry.rest").alias("weight"), "size"))
+    # Most keys belong to one set only. They are left out before any key is moved.
+    twice = spark.sparkContext.broadcast(classes_above(
+        sets.select(F.explode("keys").alias("key")).selectExpr("int(shiftright(key, 32)) as token", "1 as n"), 1))
+    postings = (sets.select(ROW_ID, "size", "keys", "rest")
+                .mapInPandas(lambda frames: repeated_keys(frames, twice.value), "key long, id long, weight int, size int")
+                .join(single.toDF("id"), "id", "left_semi"))
 
     def possible(a: str, b: str) -> Column:
         most = F.least(F.col(f"{a}weight"), F.col(f"{b}weight"))
@@ -216,7 +256,7 @@ def near_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
 def keep_one_of_similar(docs: DataFrame) -> DataFrame:
     """The rows of a stored table that stay when one document of each group is kept."""
     kept = near_groups(docs).where("kept").select(ROW_ID)
-    return with_row_id(docs).join(kept, ROW_ID, "left_semi").drop(ROW_ID)
+    return whole_rows(docs).join(kept, ROW_ID, "left_semi").select("row.*")
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import xxhash
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import run_folder
 
 ROW_ID = "row_id"
-#: The lower bits of a row id hold the place in the file.
-ROW_BITS = 40
+#: The lower bits of a row id hold the place in the file, the others a hash of its name.
+PLACE_BITS = 26
+#: So many hashes are tried to tell all files apart.
+HASHES = 1_000
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -27,18 +30,35 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
-def with_row_id(df: DataFrame) -> DataFrame:
-    """Number the rows of a table stored as Parquet, so that repeated rows can be told apart.
+def row_id(df: DataFrame) -> Column:
+    """A number for each row of a table stored as Parquet, so that repeated rows can be told apart.
 
-    A number holds the place of the row's file among the sorted files of the table, and the row's
-    place in that file. It stays the same however Spark splits the files over tasks, so rows can be
-    read again by it at any time.
+    It holds a hash of the file's name and the row's place in the file. So it stays the same however
+    Spark splits the files over tasks, and rows can be read again by it at any time. The hash is chosen
+    so that no two files of the table share one.
     """
     # Without a host, these names have three slashes and those of the rows one.
-    names = sorted(name.replace(":///", ":/", 1) for name in df.inputFiles())
-    files = df.sparkSession.createDataFrame(list(enumerate(names)), "file_place long, file_name string")
-    rows = df.select("*", F.col("_metadata.file_path").alias("row_file"), F.col("_metadata.row_index").alias("row_place"))
-    known = F.coalesce("file_place", F.raise_error(F.concat(F.lit("not a file of this table: "), "row_file")).cast("long"))
-    return (rows.join(F.broadcast(files), F.col("row_file") == F.col("file_name"), "left")
-            .select(*[F.col(f"`{c}`") for c in df.columns],
-                    (F.shiftleft(known, ROW_BITS) + F.col("row_place")).alias(ROW_ID)))
+    names = [name.replace(":///", ":/", 1) for name in df.inputFiles()]
+    for salt in map(str, range(HASHES)):
+        if len({xxhash.xxh64_intdigest(name + salt, 42) >> PLACE_BITS for name in names}) == len(names):
+            break
+    else:
+        raise ValueError(f"too many files to number their rows: {len(names)}")
+    place = F.col("_metadata.row_index")
+    fits = F.when(place < 1 << PLACE_BITS, place).otherwise(
+        F.raise_error(F.concat(F.lit("too many rows in "), "_metadata.file_path")).cast("long"))
+    file = F.xxhash64(F.concat("_metadata.file_path", F.lit(salt)))
+    return F.shiftleft(F.shiftrightunsigned(file, PLACE_BITS), PLACE_BITS).bitwiseOR(fits)
+
+
+def with_row_id(df: DataFrame) -> DataFrame:
+    """The rows of a stored table with ``row_id``, which replaces a column of that name."""
+    return df.select(*[F.col(f"`{c}`") for c in df.columns if c.lower() != ROW_ID], row_id(df).alias(ROW_ID))
+
+
+def whole_rows(df: DataFrame) -> DataFrame:
+    """The rows of a stored table as one column ``row``, with ``row_id`` beside it.
+
+    Whatever the table's columns are called, they clash with nothing before ``row.*`` is selected.
+    """
+    return df.select(F.struct("*").alias("row"), row_id(df).alias(ROW_ID))
