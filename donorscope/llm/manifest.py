@@ -32,6 +32,7 @@ from .storage import table, written
 RUN = 8
 LEVELS = 4
 BLOCK = RUN**LEVELS
+STRETCH = 2 * BLOCK
 DOCUMENT_COLUMNS = ("doc_id", "source", "lang", "n_chars", "text")
 TAMPERED_ONE_IN = 3
 
@@ -171,9 +172,14 @@ def paths_down(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def numbered(nodes: DataFrame, order: list[Column | str]) -> DataFrame:
     """Add each node's ``place`` in its tree, from 0, and the tree's ``size``."""
-    ranked = global_row_number(nodes, ["tree", *order], "position")
-    trees = ranked.groupBy("tree").agg(F.min("position").alias("first"), F.count("*").alias("size"))
-    return ranked.join(trees, "tree").withColumn("place", F.col("position") - F.col("first")).drop("position", "first")
+    ranked = (global_row_number(nodes, ["tree", *order], "position")
+              .withColumn("stretch", F.floor(F.col("position") / STRETCH)))
+    # A tree can hold most nodes, so it meets them in stretches instead of all in one task.
+    trees = (ranked.groupBy("tree").agg(F.min("position").alias("first"), F.count("*").alias("size"))
+             .withColumn("stretch", F.explode(F.sequence(
+                 F.floor(F.col("first") / STRETCH), F.floor((F.col("first") + F.col("size") - 1) / STRETCH)))))
+    return (ranked.join(trees, ["tree", "stretch"]).withColumn("place", F.col("position") - F.col("first"))
+            .drop("position", "first", "stretch"))
 
 
 def grown(nodes: DataFrame) -> list[DataFrame]:

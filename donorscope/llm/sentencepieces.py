@@ -25,7 +25,10 @@ from pyspark.sql import functions as F
 from .storage import table
 
 SPACE = "▁"
-REMEMBERED_WORDS, REMEMBERED_LENGTH = 500_000, 64
+#: Up to this length, looking through a plain list is the fastest agenda.
+SHORT = 40
+NEVER = float("inf")
+REMEMBERED_LETTERS = 20_000_000
 
 
 class Pieces:
@@ -41,14 +44,34 @@ class Pieces:
         plain = [i for i in every if i not in self.bytes and i not in self.hidden and not self.library.is_unknown(i)]
         self.ids = {self.labels[i]: i for i in plain}
         self.order = {self.labels[i]: -self.library.get_score(i) for i in plain}
-        self.texts = [self.labels[i].replace(SPACE, " ") for i in every]
+        # A byte of ASCII is a character by itself; the others are only together.
+        self.texts = [chr(self.bytes[i]) if i in self.bytes else self.labels[i].replace(SPACE, " ") for i in every]
+        self.unlike = self.hidden | {i for i, value in self.bytes.items() if value > 127}
         self.numbers = [str(i) for i in every]
-        inner = any(SPACE in label.lstrip(SPACE) for label in self.ids)
-        self.words = re.compile("(?s).+" if inner else f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+        self.inner = any(SPACE in label.lstrip(SPACE) for label in self.ids)
+        self.words = re.compile("(?s).+" if self.inner else f"{SPACE}*[^{SPACE}]+|{SPACE}+")
         self.known: dict[str, tuple[int, ...]] = {}
+        self.remembered = 0
 
     def merge(self, word: str) -> list[str]:
         """The pieces of a word by merging neighbours in order of score."""
+        if len(word) > SHORT:
+            return self.merge_long(word)
+        order, symbols = self.order.get, list(word)
+        agenda = [order(pair, NEVER) for pair in map(add, word, word[1:])]
+        agenda.append(NEVER)
+        while (best := min(agenda)) != NEVER:
+            left = agenda.index(best)
+            symbols[left] = pair = symbols[left] + symbols.pop(left + 1)
+            del agenda[left]
+            if left:
+                agenda[left - 1] = order(symbols[left - 1] + pair, NEVER)
+            if left + 1 < len(symbols):
+                agenda[left] = order(pair + symbols[left + 1], NEVER)
+        return symbols
+
+    def merge_long(self, word: str) -> list[str]:
+        """``merge`` with a heap as agenda, whose time does not grow with the square of the length."""
         order, symbols = self.order, list(word)
         agenda = [(order[pair], i, pair) for i, pair in enumerate(map(add, word, word[1:])) if pair in order]
         heapify(agenda)
@@ -82,21 +105,22 @@ class Pieces:
 
     def encode(self, text: str | None) -> list[int]:
         """The ids of a text, without marks for its begin or end; a null text has none."""
-        found, known = [], self.known
-        for word in self.words.findall(self.library.normalize(text or "")):
-            ids = known.get(word)
-            if ids is None:
-                ids = self.word_ids(word)
-                if len(word) <= REMEMBERED_LENGTH:
-                    if len(known) >= REMEMBERED_WORDS:
-                        known.clear()
-                    known[word] = ids
-            found.append(ids)
-        return list(chain.from_iterable(found))
+        if self.remembered > REMEMBERED_LETTERS:
+            self.known.clear()
+            self.remembered = 0
+        text = self.library.normalize(text or "")
+        if self.inner or SPACE * 2 in text:
+            words = self.words.findall(text)
+        else:  # the same words, found faster
+            words = text.replace(SPACE, " " + SPACE).split(" ")
+        for word in set(words).difference(self.known):
+            self.known[word] = self.word_ids(word)
+            self.remembered += len(word)
+        return list(chain.from_iterable(map(self.known.__getitem__, words)))
 
     def decode(self, ids: list[int]) -> str:
         """The text of encoded ids; the space that encoding puts first is taken off again."""
-        if self.bytes.keys().isdisjoint(ids) and self.hidden.isdisjoint(ids):
+        if self.unlike.isdisjoint(ids):
             return "".join(map(self.texts.__getitem__, ids)).removeprefix(" ")
         raw = b"".join(bytes([self.bytes[i]]) if i in self.bytes else self.texts[i].encode()
                        for i in ids if i not in self.hidden)

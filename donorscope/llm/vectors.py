@@ -18,9 +18,12 @@ from pyspark.sql import functions as F
 from .storage import table, written
 
 SHARD_VECTORS = 8_192
-QUERY_BLOCK = 512
+#: Queries that meet a graph in one task, and those that walk it at once.
+QUERY_BLOCK, WALKERS = 8_192, 512
 #: Links a node chooses on the ground layer (half as many above), and how many it may hold.
 LINKS, HELD = 24, 48
+#: Links to the nodes of largest inner product, besides those by direction.
+STRONG_LINKS = 16
 CANDIDATES, BEAM = 64, 96
 NEIGHBOURS, QUERY_EVERY = 20, 20
 
@@ -64,19 +67,32 @@ def choose_links(vectors: np.ndarray, nodes: np.ndarray, links: int, held: int)
     return table_of
 
 
+def strongest(vectors: np.ndarray, nodes: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """The nodes of a layer with the largest inner products with each, -1 where ``known`` links have them."""
+    own, count = vectors[nodes], min(STRONG_LINKS, len(nodes) - 1)
+    found = np.full((len(nodes), count), -1, np.int32)
+    for begin in range(0, len(nodes) if count else 0, 512):
+        near = own[begin:begin + 512] @ own.T
+        near[np.arange(len(near)), np.arange(begin, begin + len(near))] = -np.inf
+        best = nodes[np.argpartition(-near, count - 1, axis=1)[:, :count]]
+        best[(best[:, :, None] == known[begin:begin + 512, None, :]).any(axis=2)] = -1
+        found[begin:begin + 512] = best
+    return found
+
+
 def build_graph(vectors: np.ndarray, seed: int = 0) -> list[tuple[np.ndarray, np.ndarray]]:
     """The layers of a graph, ground first: their nodes and the flat neighbour arrays.
 
-    One more dimension gives all vectors the same length, so that near means both
-    a small distance and a large inner product.
+    Nodes are linked by direction, whatever their lengths, so that a walk can go anywhere. As long
+    vectors have large inner products with many others, each node is linked to its strongest ones too.
     """
-    lengths = (vectors**2).sum(axis=1)
-    even = np.append(vectors, np.sqrt(lengths.max() - lengths)[:, None], axis=1)
+    directions = vectors / np.sqrt((vectors.astype(np.float64)**2).sum(axis=1))[:, None].astype(np.float32)
     level = np.floor(-np.log(1 - np.random.default_rng(seed).random(len(vectors))) / math.log(LINKS / 2))
     layers = []
     for height in range(int(level.max()) + 1):
         nodes = np.flatnonzero(level >= height)
-        layers.append((nodes, choose_links(even, nodes, *((LINKS, HELD) if not height else (LINKS // 2, LINKS)))))
+        links = choose_links(directions, nodes, *((LINKS, HELD) if not height else (LINKS // 2, LINKS)))
+        layers.append((nodes, np.append(links, strongest(vectors, nodes, links), axis=1)))
     return layers
 
 
@@ -110,6 +126,9 @@ def walk(vectors: np.ndarray, layer: tuple[np.ndarray, np.ndarray], queries: np.
 
 def search_graph(vectors: np.ndarray, layers: list[tuple[np.ndarray, np.ndarray]], queries: np.ndarray) -> np.ndarray:
     """The nodes found for each query on the ground layer, in no order; -1 fills free places."""
+    if len(queries) > WALKERS:
+        return np.concatenate([search_graph(vectors, layers, queries[i:i + WALKERS])
+                               for i in range(0, len(queries), WALKERS)])
     entries = np.repeat(layers[-1][0][None, :BEAM], len(queries), axis=0)
     for layer in layers[:0:-1]:
         found, score = walk(vectors, layer, queries, entries, max(16, entries.shape[1]))

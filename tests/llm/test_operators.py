@@ -96,6 +96,21 @@ def test_near_groups_match_brute_force(docs, texts):
     assert sum(r.kept for r in found if r.n_shingles) == len({root[i] for i, s in enumerate(sets) if s})
 
 
+def test_stages_keep_any_column(spark, tmp_path):
+    """Columns with names that the operators use themselves pass through unchanged."""
+    names = ["file_name", "row_id", "copies", "copy", "row", "size", "kept", "key", "target"]
+    text = " ".join(f"word{i}" for i in range(40))
+    rows = [(1, text, "a"), (2, text.upper(), "a"), (3, text + " more", "b"), (4, None, None), (5, "other text", "b")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, source string").selectExpr("*", *[f"'{n}' as {n}" for n in names])
+    frame.write.parquet(str(tmp_path / "t"))
+    table = spark.read.parquet(str(tmp_path / "t"))
+    for keep, ids in ((exact_dedup.keep_one_of_equal, {2, 3, 4, 5}), (near_dedup.keep_one_of_similar, {1, 4, 5}),
+                      (mixing.repeat_to_target, None)):
+        found = keep(table).collect()
+        assert all(r[n] == n for r in found for n in names) and keep(table).columns == table.columns
+        assert ids is None or {r.doc_id for r in found} == ids
+
+
 def test_mix_meets_targets(spark, docs):
     found = mixing.mix(docs).collect()
     assert all(r.copies <= mixing.MOST_REPEATS and r.taken == r.size * r.copies for r in found)
@@ -200,6 +215,21 @@ def test_neighbours_against_brute_force(spark):
     assert [found[0][r][0] for r in range(1, 21)] == list(range(700, 720))
 
 
+@pytest.mark.parametrize("spread", [0.0, 0.2, 0.5, 1.0])
+def test_neighbours_of_vectors_of_any_length(spread):
+    """Random directions, whose nearest neighbours are the hardest to find."""
+    draw = np.random.default_rng(3)
+    values = draw.normal(size=(6000, 64))
+    values *= np.abs(1 + spread * draw.normal(size=(6000, 1))) / np.linalg.norm(values, axis=1, keepdims=True)
+    values = values.astype(np.float32)
+    asked, hits = values[:600], 0
+    for query, found in zip(asked, vectors.search_graph(values, vectors.build_graph(values), asked)):
+        near = values @ query
+        found = found[found >= 0]
+        hits += len({*found[np.argsort(-near[found])][:20].tolist()} & {*np.argsort(-near)[:20].tolist()})
+    assert hits >= 0.95 * 20 * len(asked)
+
+
 def test_lines_with_small_changes_go(spark, tmp_path):
     line = "This offer ends when the last box of pears has left our store"
     rows = [(1, f"{line}\nshort line\nfirst text stays here as it is"), (2, f"other words come before the line\n{line}!"),
