@@ -13,6 +13,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+from collections.abc import Callable, Iterator
 from heapq import heapify, heappop, heappush
 from itertools import chain
 from operator import add
@@ -28,7 +29,22 @@ SPACE = "▁"
 #: Up to this length, looking through a plain list is the fastest agenda.
 SHORT = 40
 NEVER = float("inf")
-REMEMBERED_LETTERS = 20_000_000
+REMEMBERED_WORDS, REMEMBERED_LENGTH = 800_000, 64
+TEXTS_AT_A_TIME = 200
+
+
+class Remembered(dict):
+    """The ids of words, worked out when first asked for; very long words are not kept."""
+
+    def __init__(self, find: Callable[[str], tuple[int, ...]]):
+        super().__init__()
+        self.find = find
+
+    def __missing__(self, word: str) -> tuple[int, ...]:
+        ids = self.find(word)
+        if len(word) <= REMEMBERED_LENGTH:
+            self[word] = ids
+        return ids
 
 
 class Pieces:
@@ -50,8 +66,7 @@ class Pieces:
         self.numbers = [str(i) for i in every]
         self.inner = any(SPACE in label.lstrip(SPACE) for label in self.ids)
         self.words = re.compile("(?s).+" if self.inner else f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-        self.known: dict[str, tuple[int, ...]] = {}
-        self.remembered = 0
+        self.known = Remembered(self.word_ids)
 
     def merge(self, word: str) -> list[str]:
         """The pieces of a word by merging neighbours in order of score."""
@@ -105,17 +120,13 @@ class Pieces:
 
     def encode(self, text: str | None) -> list[int]:
         """The ids of a text, without marks for its begin or end; a null text has none."""
-        if self.remembered > REMEMBERED_LETTERS:
+        if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
-            self.remembered = 0
         text = self.library.normalize(text or "")
         if self.inner or SPACE * 2 in text:
             words = self.words.findall(text)
         else:  # the same words, found faster
             words = text.replace(SPACE, " " + SPACE).split(" ")
-        for word in set(words).difference(self.known):
-            self.known[word] = self.word_ids(word)
-            self.remembered += len(word)
         return list(chain.from_iterable(map(self.known.__getitem__, words)))
 
     def decode(self, ids: list[int]) -> str:
@@ -147,13 +158,15 @@ def compiled(model: bytes) -> Pieces:
     return COMPILED[name]
 
 
-def encode_batch(pieces: Pieces, texts: pd.Series) -> list[list[int]]:
+def encode_batch(pieces: Pieces, texts: pd.Series) -> Iterator[list[int]]:
     """The ids of each text; raises an error if the library finds others."""
-    found = [pieces.encode(text) for text in texts]
-    for place, ids in enumerate(pieces.library.encode(texts.fillna("").tolist(), num_threads=1)):
-        if ids != found[place]:
-            raise ValueError(f"the sentencepiece library encodes this text otherwise: {texts.iloc[place]!r:.200}")
-    return found
+    for start in range(0, len(texts), TEXTS_AT_A_TIME):
+        some = texts.iloc[start:start + TEXTS_AT_A_TIME].fillna("").tolist()
+        for text, expected in zip(some, pieces.library.encode(some, num_threads=1)):
+            ids = pieces.encode(text)
+            if ids != expected:
+                raise ValueError(f"the sentencepiece library encodes this text otherwise: {text!r:.200}")
+            yield ids
 
 
 def piece_ids(spark: SparkSession, text: Column, file: str | None = None) -> Column:
@@ -162,7 +175,7 @@ def piece_ids(spark: SparkSession, text: Column, file: str | None = None) -> Col
 
     @F.pandas_udf("array<int>")
     def encode(texts: pd.Series) -> pd.Series:
-        return pd.Series(encode_batch(compiled(model.value), texts))
+        return pd.Series(list(encode_batch(compiled(model.value), texts)), dtype=object)
 
     return encode(text)
 
