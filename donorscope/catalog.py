@@ -128,12 +128,15 @@ def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.segment_migration(constituents, gifts_table(spark, data_dir))
 
 
-def segment_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Segment history over the 2021 to 2025 year-end runs; each version written out."""
+def segment_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Segment history over the 2021 to 2025 year-end runs; each version written out.
+
+    With ``output``, runs already applied to that folder's history are not repeated.
+    """
     constituents = constituents_table(spark, data_dir)
     require_unique_keys({"constituents": constituents})
     return history.segment_history(spark, constituents, gifts_table(spark, data_dir),
-                                   run_folder(spark, "segment_history"))
+                                   output or run_folder(spark, "segment_history"))
 
 
 # ---- reports over the master table -----------------------------------------

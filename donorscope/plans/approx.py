@@ -6,8 +6,7 @@ statistics or exact distinct counts:
 * quantiles come from ``percentile_approx`` (a mergeable Greenwald-Khanna
   summary per partition; rank error at most ``n / accuracy``),
 * distinct counts from ``approx_count_distinct`` (HyperLogLog++),
-* heavy hitters from per-partition Misra-Gries summaries (``mapInPandas``), whose
-  merged counts undercount a key by at most ``lines / (counters + 1)``,
+* heavy hitters are counted exactly, as one map-side aggregate per donor is cheap,
 * segment sizes from a Bernoulli sample.
 """
 

@@ -390,23 +390,25 @@ def entry_lag_by_month(lines: DataFrame, late_days: int = 30) -> DataFrame:
 def gift_amount_outliers(lines: DataFrame, min_gifts: int = 5, factor: int = 10) -> DataFrame:
     """Positive gifts far above the donor's median, scaled by the median absolute deviation.
 
-    Medians use Spark's exact ``percentile`` aggregate, which combines
-    (value, count) maps map-side, so a donor with many repeated small gifts
-    stays compact; the per-donor statistics join back on the donor key (AQE
-    splits a skewed donor's partition).
+    Gifts reduce to one row per donor and amount with their number, map-side
+    first; exact medians are taken over these. So a donor with a tenth of all
+    gifts is a few thousand rows. The gifts of the amounts found are then joined
+    back on donor and amount, which spreads such a donor over the tasks.
     """
     pos = (current_gifts(lines, [CID, AMOUNT]).filter(F.col(CID).isNotNull() & (F.col(AMOUNT) > 0))
            .select("GIFT_ID", CID, AMOUNT))
-    med = (pos.groupBy(CID).agg(F.count(F.lit(1)).alias("_n"),
-                                F.percentile(F.col(AMOUNT).cast("double"), 0.5).alias("donor_median"))
-           .filter(F.col("_n") >= min_gifts).drop("_n"))
-    with_med = pos.join(med, CID)
-    mad = with_med.groupBy(CID).agg(F.percentile(
-        F.abs(F.col(AMOUNT).cast("double") - F.col("donor_median")), 0.5).alias("donor_mad"))
-    flagged = with_med.join(mad, CID).filter(
-        F.col(AMOUNT).cast("double") - F.col("donor_median")
-        > F.lit(factor) * F.greatest(F.col("donor_mad"), F.lit(1.0)))
-    return flagged.select("GIFT_ID", CID, AMOUNT, "donor_median", "donor_mad")
+    amounts = pos.groupBy(CID, AMOUNT).agg(F.count(F.lit(1)).alias("_n"))
+    value = F.col(AMOUNT).cast("double")
+    medians = (amounts.groupBy(CID).agg(F.sum("_n").alias("_gifts"),
+                                        F.percentile(value, 0.5, F.col("_n")).alias("donor_median"))
+               .filter(F.col("_gifts") >= min_gifts).drop("_gifts"))
+    known = amounts.join(medians, CID)
+    spreads = known.groupBy(CID).agg(
+        F.percentile(F.abs(value - F.col("donor_median")), 0.5, F.col("_n")).alias("donor_mad"))
+    found = (known.join(spreads, CID)
+             .filter(value - F.col("donor_median") > F.lit(factor) * F.greatest("donor_mad", F.lit(1.0)))
+             .select(CID, AMOUNT, "donor_median", "donor_mad"))
+    return pos.join(found, [CID, AMOUNT]).select("GIFT_ID", CID, AMOUNT, "donor_median", "donor_mad")
 
 
 def profile_vs_gifts_audit(constituents: DataFrame, lines: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ..operators.current import current_gifts
 from ..session import ensure_checkpoint_dir
+from ..sources.sinks import filesystem, write_and_read_back
 from ..sources.tables import KEY
 from .gifts import AMOUNT, CID, DATE, summarize_current
 from .rfm import rfm_master
@@ -55,6 +56,7 @@ def segment_migration(constituents: DataFrame, lines: DataFrame,
             .groupBy("from_segment", "to_segment").agg(F.count(F.lit(1)).alias("constituents")))
 
 
+HISTORY = "history-"
 HISTORY_SCHEMA = ("CONSTITUENT_ID bigint, RFM_Segment string, valid_from date, "
                   "valid_to date, is_current boolean")
 
@@ -100,24 +102,32 @@ def year_ends(first_year: int, last_year: int) -> list[dt.date]:
     return [dt.date(y, 12, 31) for y in range(first_year, last_year + 1)]
 
 
+def applied_cutoffs(spark: SparkSession, folder: str) -> list[dt.date]:
+    """The cutoffs whose history tables in ``folder`` are complete, earliest first."""
+    fs, root = filesystem(spark, folder)
+    if not fs.exists(root):
+        return []
+    names = [status.getPath().getName() for status in fs.listStatus(root)]
+    return sorted(dt.date.fromisoformat(name.removeprefix(HISTORY)) for name in names if name.startswith(HISTORY)
+                  and fs.exists(filesystem(spark, f"{folder}/{name}/_SUCCESS")[1]))
+
+
 def segment_history(spark: SparkSession, constituents: DataFrame, lines: DataFrame, folder: str,
                     cutoffs: list[dt.date] | None = None) -> DataFrame:
-    """Build the segment history by applying each year-end run in order.
+    """Keep the segment history in ``folder`` by applying each year-end run in order.
 
-    Every version of the history table is written to its own folder under
-    ``folder`` and the next run reads it back, so the lineage stays one run
-    long and a lost executor costs at most the current run.
+    Every version of the history table has its own folder, and the next run reads
+    it back, so a lost executor costs at most the current run. Cutoffs up to the
+    latest one applied there are left as they are; running again changes nothing.
     """
     cutoffs = sorted(cutoffs or year_ends(2021, 2025))
-    facts = current_gift_facts(lines)
-    history = spark.createDataFrame([], HISTORY_SCHEMA)
-    applied = None
-    for cutoff in cutoffs:
-        if applied is not None and cutoff <= applied:
-            continue
+    applied = max(applied_cutoffs(spark, folder), default=None)
+    ahead = [cutoff for cutoff in cutoffs if applied is None or cutoff > applied]
+    history = (spark.createDataFrame([], HISTORY_SCHEMA) if applied is None
+               else spark.read.schema(HISTORY_SCHEMA).parquet(f"{folder}/{HISTORY}{applied}"))
+    facts = current_gift_facts(lines) if ahead else None
+    for cutoff in ahead:
         updated = apply_run(history, segments_at(constituents, facts, cutoff), cutoff, applied)
-        path = f"{folder}/history-{cutoff.isoformat()}"
-        updated.write.mode("overwrite").parquet(path)
-        history = spark.read.schema(HISTORY_SCHEMA).parquet(path)
+        history = write_and_read_back(updated, f"{folder}/{HISTORY}{cutoff}")
         applied = cutoff
     return history

@@ -167,3 +167,15 @@ def test_sampled_segment_sizes_close(spark, sf01, fraction):
     assert (got.sampled <= exact.loc[got.index]).all()
     big = exact[exact >= 1000].index
     assert ((got.loc[big, "estimate"] - exact.loc[big]).abs() <= 0.15 * exact.loc[big]).all()
+
+
+def test_history_goes_on_where_it_stopped(spark, sf001, tmp_path):
+    constituents, lines = catalog.constituents_table(spark, sf001), catalog.gifts_table(spark, sf001)
+    cutoffs = history.year_ends(2022, 2024)
+    whole = history.segment_history(spark, constituents, lines, str(tmp_path / "whole"), cutoffs)
+    for some in (cutoffs[:2], cutoffs[:2], cutoffs):
+        parts = history.segment_history(spark, constituents, lines, str(tmp_path / "parts"), some)
+    assert parts.exceptAll(whole).isEmpty() and parts.count() == whole.count()
+    before = sorted(p.stat().st_mtime_ns for p in (tmp_path / "parts").rglob("*.parquet"))
+    history.segment_history(spark, constituents, lines, str(tmp_path / "parts"), cutoffs)
+    assert before == sorted(p.stat().st_mtime_ns for p in (tmp_path / "parts").rglob("*.parquet"))

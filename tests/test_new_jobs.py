@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from donorscope import catalog
 from donorscope.plans.backtest import segments_known_at
 from donorscope.plans.cleaning import constituents_merge_clean
+from donorscope.plans.matching import name_match_groups
 from donorscope.plans.portfolios import fundraiser_portfolios
 from donorscope.sources.tables import CONSTITUENTS_SCHEMA, GIFTS_SCHEMA
 
@@ -55,3 +56,11 @@ def test_portfolios_are_even(spark, sf01, seed):
         "RFM_Segment not in ('Non-Donor', 'Other Donors (Date Missing)')").count()
     again = fundraiser_portfolios(table).toPandas()
     assert set(zip(found.CONSTITUENT_ID, found.portfolio)) == set(zip(again.CONSTITUENT_ID, again.portfolio))
+
+
+def test_names_match_without_case_spacing_and_accents(spark):
+    rows = [(5, "José  GARCÍA ", "ny"), (3, "jose garcia", " NY"), (4, "Jose Garcia", "NJ"), (6, "Straße", "ny"),
+            (7, "STRASSE", "NY"), (8, None, "NY"), (9, "jose garcia", None)]
+    table = spark.createDataFrame(rows, "CONSTITUENT_ID long, NAME string, STATE string")
+    assert {tuple(r) for r in name_match_groups(table).collect()} == {
+        (3, 3, 2, "jose garcia"), (5, 3, 2, "jose garcia"), (6, 6, 2, "strasse"), (7, 6, 2, "strasse")}
