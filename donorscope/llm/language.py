@@ -9,7 +9,6 @@ against the dictionaries and not against its own beginning.
 from __future__ import annotations
 
 import random
-import re
 from functools import lru_cache
 
 import pandas as pd
@@ -20,7 +19,6 @@ from pyspark.sql import functions as F
 from .sampling import fold, sample_per_label
 from .storage import table
 
-LETTER = re.compile(r"[^\W\d_]")
 UNKNOWN = "und"
 DOCUMENTS_PER_LANGUAGE = 150
 DICTIONARY_BYTES = 65_536
@@ -35,6 +33,8 @@ FOLDS, HELD_OUT = 4, 2
 def build_dictionaries(labelled: DataFrame) -> dict[str, bytes]:
     """Build a dictionary for each label from at most DOCUMENTS_PER_LANGUAGE texts.
 
+    Pieces of these texts are mixed, and the first DICTIONARY_BYTES of them are kept.
+
     ``labelled`` has doc_id, text and label; rows with a null are left out.
     """
     texts: dict[str, list[str]] = {}
@@ -65,7 +65,7 @@ def compressors(dictionaries: tuple[tuple[str, bytes], ...]) -> list[tuple[str,
 
 def guess(text: str | None, languages: list[tuple[str, zstandard.ZstdCompressor]]) -> tuple[str, float, bool]:
     """The language of a text, by how much the second best is worse, and whether to reject it."""
-    if not languages or not text or not LETTER.search(text):
+    if not languages or not text or not any(map(str.isalpha, text)):
         return UNKNOWN, 0.0, True
     data = text.lower().encode()
     blocks = [data[i:i + BLOCK_BYTES] for i in range(0, len(data), BLOCK_BYTES)]

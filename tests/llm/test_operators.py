@@ -158,7 +158,7 @@ def test_language_on_held_out_documents(spark, sf01, docs):
         F.avg((F.col("lang") == F.col("lang_pred")).cast("int")), F.avg(F.col("rejected").cast("int"))).first()
     assert right > 0.95 and rejected < 0.02
     tools = language.compressors((("en", b"some text"),))
-    assert language.guess(None, tools)[0] == language.guess("12 !", tools)[0] == "und"
+    assert language.guess(None, tools)[0] == language.guess("12 !", tools)[0] == language.guess("½ ² Ⅷ", tools)[0] == "und"
 
 
 def test_samples_are_cut_in_each_task(spark):
