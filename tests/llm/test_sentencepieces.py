@@ -2,7 +2,6 @@
 
 import random
 
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -39,8 +38,9 @@ def test_columns(spark, texts):
 
 
 def test_an_answer_unlike_the_library_s_is_an_error():
+    import pandas as pd
     with open(sentencepieces.default_file(), "rb") as model:
         pieces = sentencepieces.Pieces(model.read())
     pieces.known["▁word"] = (5,)
     with pytest.raises(ValueError, match="otherwise"):
-        list(sentencepieces.encode_batch(pieces, pd.Series(["a word"])))
+        sentencepieces.encode_batch(pieces, pd.Series(["a word"]))
