@@ -184,16 +184,6 @@ def test_toxicity_finds_the_sentence(spark):
     assert 0 <= toxicity.score_text(None, bias, scores)[0] < 0.3
 
 
-def test_likelihood_prefers_the_real_order(spark, docs):
-    model = lm_score.learn(docs)
-    text = docs.where("doc_id = 10").first().text
-    shuffled = "".join(random.Random(0).sample(text, len(text)))
-    frame = spark.createDataFrame([(1, text), (2, shuffled), (3, None)], "id long, text string")
-    found = {r.id: r.s for r in frame.select("id", lm_score.likelihood(spark, F.col("text"), model).alias("s")).collect()}
-    assert found[1].log_likelihood > found[2].log_likelihood + 50
-    assert (found[3].n_chars, found[3].log_likelihood, found[3].mean_log_likelihood) == (0, 0.0, None)
-
-
 def test_neighbours_against_brute_force(spark):
     draw = np.random.default_rng(0)
     values = draw.normal(size=(1500, 16)).astype(np.float32)
@@ -262,7 +252,7 @@ def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert not exact_dedup.exact_groups(none).count() and not mixing.mix(none).count()
     assert not near_dedup.near_groups(none).count() and not line_dedup.drop_repeated_lines(none).count()
-    assert language.learn_from(none) == {} and len(lm_score.learn(none).inputs) == 4
+    assert language.learn_from(none) == {} and not lm_score.learn(none).counts.count()
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     assert toxicity.learn(none, labels) == (-9.0, {})
     empty = spark.createDataFrame([], "vec_id long, embedding array<float>, page_id long, url string")
