@@ -14,6 +14,7 @@ import re
 import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -24,9 +25,10 @@ from pyspark.sql import functions as F
 from .storage import ROW_ID, table, with_row_id, written
 
 WORD = re.compile(r"\w+|[^\w\s]")
-#: Texts of more letters are cut into words one by one, to hold no long list of them.
+RUN = re.compile(r"\S+")
+#: Texts of more letters are cut one run at a time, to hold no long list of them.
 LONG_TEXT = 1_000_000
-REMEMBERED_WORDS = 500_000
+REMEMBERED_RUNS, REMEMBERED_LETTERS = 500_000, 40
 #: Classes of rare words, by their last two letters; the lowest bits of a word's number hold its ending.
 ENDINGS = 32
 #: Words whose counts travel with the network, those of them with weights of their own, and their classes.
@@ -41,27 +43,34 @@ BLOCK = 100_000
 PART = 16_384
 
 
-class WordNumbers(dict):
-    """The number of each word: a hash of it, with the class of its ending in the lowest bits."""
+def word_number(word: str) -> int:
+    """A hash of the word, with the class of its ending in the lowest bits."""
+    return (xxhash.xxh64_intdigest(word) >> 1 & -ENDINGS) + zlib.crc32(word[-2:].encode()) % ENDINGS
 
-    def __missing__(self, word: str) -> int:
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
-        number = xxhash.xxh64_intdigest(word.encode(errors="replace")) >> 1
-        found = number - number % ENDINGS + zlib.crc32(word[-2:].encode(errors="replace")) % ENDINGS
-        self[word] = found
+
+class RunNumbers(dict):
+    """The numbers of the words and marks in each run of text without white space.
+
+    Most runs occur often, so short ones are remembered.
+    """
+
+    def __missing__(self, run: str) -> tuple[int, ...]:
+        found = (word_number(run),) if run.isalnum() else tuple(map(word_number, WORD.findall(run)))
+        if len(run) <= REMEMBERED_LETTERS:
+            if len(self) >= REMEMBERED_RUNS:
+                self.clear()
+            self[run] = found
         return found
 
 
-NUMBERS = WordNumbers()
+NUMBERS = RunNumbers()
 
 
 def word_numbers(text: str | None) -> np.ndarray:
     """The numbers of the words and marks of a text in lower case; a null text has none."""
     text = (text or "").lower()
-    if len(text) <= LONG_TEXT:
-        return np.array([NUMBERS[word] for word in WORD.findall(text)], np.int64)
-    return np.fromiter((NUMBERS[match.group()] for match in WORD.finditer(text)), np.int64)
+    runs = text.split() if len(text) <= LONG_TEXT else (match.group() for match in RUN.finditer(text))
+    return np.fromiter(chain.from_iterable(map(NUMBERS.__getitem__, runs)), np.int64)
 
 
 def blocks(frames: Iterable[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, list[np.ndarray]]]:
@@ -143,24 +152,30 @@ class WindowNetwork:
         return np.stack([padded[places + offset] for offset in OFFSETS])
 
     def hidden(self, context: np.ndarray) -> np.ndarray:
-        total = sum(weights[rows] for weights, rows in zip(self.inputs, context))
-        return np.append(np.tanh(total), np.ones((len(total), 1), np.float32), axis=1)
+        """One row for each word, with a constant 1 at its end."""
+        found = np.ones((context.shape[1], HIDDEN + 1), np.float32)
+        total = self.inputs[0].take(context[0], axis=0)
+        for weights, rows in zip(self.inputs[1:], context[1:]):
+            total += weights.take(rows, axis=0)
+        np.tanh(total, out=found[:, :-1])
+        return found
 
     def probabilities(self, hidden: np.ndarray) -> np.ndarray:
-        scores = hidden @ self.outputs
-        scores -= scores.max(axis=1, keepdims=True)
+        """The probability of each class, one column for each word."""
+        scores = self.outputs.T @ hidden.T
+        scores -= scores.max(axis=0)
         np.exp(scores, out=scores)
-        scores /= scores.sum(axis=1, keepdims=True)
+        scores /= scores.sum(axis=0)
         return scores
 
     def log_probabilities(self, context: np.ndarray, classes: np.ndarray) -> np.ndarray:
         """The logarithm of the probability of each word's class."""
-        found = np.empty(len(classes))
+        found = np.empty(len(classes), np.float32)
         for start in range(0, len(classes), BATCH):
             part = slice(start, start + BATCH)
             every = self.probabilities(self.hidden(context[:, part]))
-            found[part] = np.log(np.maximum(every[np.arange(len(every)), classes[part]], 1e-30))
-        return found
+            found[part] = every[classes[part], np.arange(every.shape[1])]
+        return np.log(np.maximum(found, 1e-30), dtype=float)
 
     def train(self, blocks_of_texts: Iterable[list[np.ndarray]]) -> int:
         """Go through texts once and return how many words they hold; steps shrink with the slopes seen so far."""
@@ -175,10 +190,10 @@ class WindowNetwork:
                 chosen = order[start:start + BATCH]
                 near, hidden = context[:, chosen], self.hidden(context[:, chosen])
                 error = self.probabilities(hidden)
-                error[np.arange(len(chosen)), classes[chosen]] -= 1
+                error[classes[chosen], np.arange(len(chosen))] -= 1
                 error /= len(chosen)
-                back = (error @ self.outputs[:-1].T) * (1 - hidden[:, :-1] ** 2)
-                slope = hidden.T @ error
+                back = (error.T @ self.outputs[:-1].T) * (1 - hidden[:, :-1] ** 2)
+                slope = (error @ hidden).T
                 seen_out += slope**2
                 self.outputs -= RATE * slope / np.sqrt(seen_out)
                 for weights, seen, ids in zip(self.inputs, seen_in, near):

@@ -36,6 +36,13 @@ def model(docs):
     return lm_score.learn(docs)
 
 
+def test_words_and_marks_are_told_apart():
+    text = "«Oh, no!» she said...\u00a0" + "x" * 99 + ". 東京、 naïve"
+    expected = [lm_score.word_number(word) for word in lm_score.WORD.findall(text.lower())]
+    assert lm_score.word_numbers(text).tolist() == expected and len(expected) == 16
+    assert not len(lm_score.word_numbers(None))
+
+
 def test_counts_cover_the_whole_corpus(texts, model):
     expected = Counter(n for text in texts for n in lm_score.word_numbers(text).tolist())
     assert {r.word: r.n for r in model.counts.collect()} == expected
@@ -56,7 +63,7 @@ def test_scores_equal_the_sum_over_words(texts, docs, model, frequent, monkeypat
         total = 0.0
         for place, number in enumerate(numbers.tolist()):
             near = [[rows[place + o] if 0 <= place + o < len(rows) else lm_score.EDGE] for o in lm_score.OFFSETS]
-            chances = net.probabilities(net.hidden(np.array(near)))[0]
+            chances = net.probabilities(net.hidden(np.array(near)))[:, 0]
             assert chances.sum() == pytest.approx(1, abs=1e-4)
             total += np.log(chances[classes[place]]) + share[place] + (np.log(counts[number]) if rare[place] else 0)
         assert found[i].n_words == len(numbers) and found[i].log_likelihood == pytest.approx(total, rel=1e-4)
