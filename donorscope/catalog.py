@@ -16,8 +16,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from .functions.dates import DEFAULT_AS_OF
-from .plans import (approx, audits, backtest, cleaning, gifts, history, matching, models, portfolios, reconcile,
-                    reports, rfm, validation)
+from .plans import (approx, audits, backtest, cleaning, gifts, history, matching, merging, models, portfolios, reconcile,
+                    refresh, reports, rfm, suggestions, validation)
 from .session import checkpoint_root, run_folder
 from .sources import csv
 from .sources.sinks import Version, publish, published, write_table
@@ -230,6 +230,38 @@ def constituents_merge_clean(spark: SparkSession, data_dir: str, output: str | N
     return publish(cleaned, _output(spark, "constituents_merge_clean", output))
 
 
+def duplicate_constituents_merge(spark: SparkSession, data_dir: str, merges: DataFrame | None = None,
+                                 output: str | None = None) -> DataFrame:
+    """Merge constituents on file more than once; publish them with their gifts, gift summary and the merges.
+
+    ``merges`` (CONSTITUENT_ID, group_id) are the reviewed groups; without it, all that match by name and state.
+    """
+    constituents = constituents_table(spark, data_dir)
+    require_unique_keys({"constituents": constituents})
+    lines = gifts_table(spark, data_dir)
+    with Version(spark, _output(spark, "duplicate_constituents_merge", output)) as version:
+        cleaned = version.write("cleaned", cleaning.constituents_merge_clean(constituents, lines))
+        merges = version.write("merges", (matching.name_match_groups(cleaned) if merges is None else merges)
+                               .select(KEY, "group_id"))
+        moved = version.write("gifts", merging.moved_gifts(lines, merges))
+        version.write("gift_summary", gifts.gift_summary_from_gifts(moved))
+        return version.write("constituents", merging.merged_constituents(cleaned, merges))
+
+
+def donor_file_refresh(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
+                       output: str | None = None) -> DataFrame:
+    """Everything from raw gift lines to segment reports, published together; returns the run report."""
+    constituents = constituents_table(spark, data_dir)
+    require_unique_keys({"constituents": constituents})
+    with Version(spark, _output(spark, "donor_file_refresh", output)) as version:
+        return refresh.donor_file_refresh(constituents, gifts_table(spark, data_dir), as_of, version)
+
+
+def fund_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to three funds for each donor that it has not supported yet."""
+    return suggestions.fund_suggestions(gifts_table(spark, data_dir))
+
+
 def segment_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the segments known at the start of 2025 gave in that year."""
     return backtest.segment_backtest(gifts_table(spark, data_dir))
