@@ -22,7 +22,8 @@ from .session import checkpoint_root, run_folder
 from .sources import csv
 from .sources.sinks import Version, publish, published, write_table
 from .streaming import gift_stream
-from .streaming.landing import land_in_posting_order
+from .streaming.landing import land_growing_slices
+from .streaming.state import BatchLog
 from .sources.tables import (CONSTITUENTS_SCHEMA, GIFT_SUMMARY_SCHEMA, KEY, read_constituents, read_gift_summary,
                              read_gifts, require_unique_keys, table_path, unknown_columns)
 
@@ -443,9 +444,10 @@ def run_stream(spark: SparkSession, data_dir: str, output: str | None, job: type
                *arguments) -> gift_stream.GiftStreamJob:
     """Stream the gift lines of a folder through a job, in posting order, as far as they go."""
     folder = output or run_folder(spark, job.name)
-    land_in_posting_order(gifts_table(spark, data_dir), f"{folder}/lines")
-    found = job(f"{folder}/job", *arguments)
-    found.run_available(gift_stream.gift_line_stream(spark, f"{folder}/lines", 1))
+    landed = BatchLog(f"{folder}/slices")
+    found = job(f"{folder}/stream", *arguments)
+    for _ in land_growing_slices(gifts_table(spark, data_dir), landed):
+        found.take_available(gift_stream.gift_line_stream(spark, landed.every_path))
     return found
 
 

@@ -115,13 +115,17 @@ class GiftStreamJob:
             writer = writer.trigger(availableNow=True)
         return writer.start()
 
-    def run_available(self, stream: DataFrame) -> DataFrame:
-        """Process everything available now, then return the result table."""
+    def take_available(self, stream: DataFrame) -> None:
+        """Process everything available now."""
         query = self.start(stream, available_now=True)
         query.awaitTermination()
         error = query.exception()
         if error is not None:
             raise RuntimeError(f"{self.name} stream failed: {error}")
+
+    def run_available(self, stream: DataFrame) -> DataFrame:
+        """Process everything available now, then return the result table."""
+        self.take_available(stream)
         return self.result(stream.sparkSession)
 
 

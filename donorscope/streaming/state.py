@@ -35,6 +35,11 @@ class BatchFolders:
     def path(self, batch_id: int) -> str:
         return f"{self.root}/{PREFIX}{batch_id}"
 
+    @property
+    def every_path(self) -> str:
+        """A pattern for the folders of all batches, for a stream that reads them."""
+        return f"{self.root}/{PREFIX}*"
+
     def batches(self, spark: SparkSession, before: int | None = None) -> list[int]:
         """Ids of the committed batch folders, below ``before`` if given."""
         fs, root = filesystem(spark, self.root)

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from donorscope import catalog
 from donorscope.reference import reference_sql
 from donorscope.streaming import gift_stream
-from donorscope.streaming.landing import land_in_posting_order
+from donorscope.streaming.landing import land_growing_slices, land_in_posting_order
+from donorscope.streaming.state import BatchLog
 
 from .compare import assert_same_rows, duckdb_result
 
@@ -57,3 +58,27 @@ def test_an_early_batch_too_small_to_score_is_no_failure(spark, sf001, hashed, t
         found = job.run_available(gift_stream.gift_line_stream(spark, folder, 1)) if part is lines else job.start(
             gift_stream.gift_line_stream(spark, folder, 1)).awaitTermination()
     assert found.where("R_Score > 0").count() > 2
+
+
+def test_slices_grow_with_the_lines_before_them(spark, hashed, tmp_path):
+    """A stream that rewrites its state with every slice does so a few times only, however long the table."""
+    lines, landed = catalog.gifts_table(spark, hashed), BatchLog(str(tmp_path / "slices"))
+    early = lines.where("ENTERED_AT < '2018-01-01'")
+    assert list(land_growing_slices(early, landed, first=50)) == landed.batches(spark)
+    before = landed.batches(spark)
+    assert next(land_growing_slices(lines, landed, first=50)) == before[-1]
+    list(land_growing_slices(lines, landed, first=50))
+    assert list(land_growing_slices(lines, landed, first=50)) == landed.batches(spark)[-1:]
+    slices = [spark.read.parquet(landed.path(i)).agg(F.count("*"), F.min("ENTERED_AT"), F.max("ENTERED_AT")).first()
+              for i in landed.batches(spark)]
+    assert 4 <= len(slices) <= 8 and sum(s[0] for s in slices) == lines.count()
+    assert all(a[2] < b[1] for a, b in zip(slices, slices[1:]))
+    assert spark.read.parquet(*map(landed.path, landed.batches(spark))).exceptAll(lines).isEmpty()
+
+
+@pytest.mark.parametrize("query", ["gift_stream_current", "gift_stream_daily_totals", "late_gift_quarantine",
+                                   "new_donor_stream", "hourly_posting_counts"])
+def test_streams_over_several_slices(spark, sf001, hashed, monkeypatch, query):
+    monkeypatch.setattr(catalog, "land_growing_slices", lambda lines, landed: land_growing_slices(lines, landed, first=300))
+    got = getattr(catalog, query)(spark, hashed).toPandas()
+    assert_same_rows(got, duckdb_result(sf001, reference_sql()[query]))
