@@ -82,6 +82,8 @@ class GiftStreamJob:
     """One streaming job: its output folder, its batch handler and its result."""
 
     name = "gift_stream"
+    #: Whether a batch is read more than once, and so worth keeping in the meantime.
+    rereads = True
 
     def __init__(self, folder: str):
         self.folder = folder.rstrip("/")
@@ -97,8 +99,10 @@ class GiftStreamJob:
         raise NotImplementedError
 
     def handle(self, lines: DataFrame, batch_id: int) -> None:
-        """The ``foreachBatch`` function: the batch is cached because each job
-        reads it more than once."""
+        """The ``foreachBatch`` function: the batch is cached if the job reads it more than once."""
+        if not self.rereads:
+            self.process(lines, batch_id)
+            return
         lines.persist()
         try:
             self.process(lines, batch_id)
@@ -133,6 +137,7 @@ class CurrentGiftStream(GiftStreamJob):
     """The current gift table: one row per GIFT_ID, latest-entered line, raw line count."""
 
     name = "gift_stream_current"
+    rereads = False
 
     def __init__(self, folder: str):
         super().__init__(folder)
