@@ -26,6 +26,8 @@ _NO_NULL_TOKEN = "\u0000"
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
+ROWS_PER_FILE = 1_000_000
+
 
 def _reader(spark: SparkSession, schema: T.StructType):
     return (spark.read.schema(schema)
@@ -82,9 +84,12 @@ def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType,
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as a CSV folder with a header, replacing earlier output."""
-    (df.write.mode("overwrite")
+def write_csv(df: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> None:
+    """Write ``df`` as a CSV folder with a header, replacing earlier output.
+
+    No file has more than ``rows_per_file`` rows, as one task reads a whole file.
+    """
+    (df.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file)
      .option("header", True).option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("timestampNTZFormat", TIMESTAMP_FORMAT)

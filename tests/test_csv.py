@@ -19,6 +19,13 @@ def test_export_reads_back_unchanged(spark, tmp_path):
     assert sorted(map(repr, back.collect())) == sorted(map(repr, table.collect()))
 
 
+def test_no_file_grows_with_the_table(spark, tmp_path):
+    table = spark.range(25).coalesce(1)
+    write_csv(table, str(tmp_path / "out"), rows_per_file=10)
+    assert len(list((tmp_path / "out").glob("*.csv"))) == 3
+    assert sorted(r.id for r in read_csv_export(spark, str(tmp_path / "out"), table.schema).collect()) == list(range(25))
+
+
 def test_missing_marks_become_null(spark, tmp_path):
     (tmp_path / "in.csv").write_text('id,name\n7,N/A\nNULL,"Na, Ann"\n,\n')
     schema = spark.createDataFrame([], "id bigint, name string").schema
