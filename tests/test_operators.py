@@ -77,3 +77,13 @@ def test_current_gifts_keeps_null_of_latest_line(spark):
     lines = [(1, Decimal("9.00"), dt.datetime(2024, 1, 1)), (1, None, dt.datetime(2024, 2, 1))]
     df = spark.createDataFrame(lines, "GIFT_ID long, GIFT_AMOUNT decimal(18,2), ENTERED_AT timestamp")
     assert current_gifts(df).select(F.col("GIFT_AMOUNT")).first()[0] is None
+
+
+def test_lines_are_dealt_out_before_they_are_sorted(spark):
+    """A task then sorts its share of the keys, and not all lines of the file part that it reads."""
+    at = dt.datetime(2024, 5, 1, 12)
+    lines = spark.createDataFrame([(1, at, "Cash"), (1, at, "Cash"), (2, at, None)], "GIFT_ID bigint, ENTERED_AT timestamp, GIFT_TYPE string")
+    found = distinct_lines(lines)
+    assert sorted((r.GIFT_ID, r.GIFT_TYPE, r.copies) for r in found.collect()) == [(1, "Cash", 2), (2, None, 1)]
+    plan = distinct_lines(lines)._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan[plan.rindex("Exchange"):]
