@@ -68,6 +68,27 @@ def combine_current(rows: DataFrame) -> DataFrame:
     return rows.groupBy(GIFT_KEY).agg(*aggs).select(*rows.columns)
 
 
+def upserted_gifts(previous: DataFrame, lines: DataFrame, watched: str) -> DataFrame:
+    """The current gifts after one more batch of lines, with what the batch changed.
+
+    ``changed`` marks the gifts that the batch holds lines of, and ``before`` is their value of
+    the column ``watched`` up to then. So old gifts and new lines are shuffled once, and what the
+    batch touches is read from the result.
+    """
+    both = previous.withColumn("changed", F.lit(False)).unionByName(
+        lines.select(*previous.columns).withColumn("changed", F.lit(True)))
+    keep = [c for c in previous.columns if c not in (GIFT_KEY, POSTED)]
+    return both.groupBy(GIFT_KEY).agg(
+        *[F.max_by(F.col(c), F.col(POSTED)).alias(c) for c in keep], F.max(POSTED).alias(POSTED),
+        F.max("changed").alias("changed"), F.max(F.when(~F.col("changed"), F.col(watched))).alias("before"))
+
+
+def touched_values(gifts: DataFrame, watched: str) -> DataFrame:
+    """The values of ``watched`` that the changed gifts of ``upserted_gifts`` have or had."""
+    return (gifts.where("changed").select(F.explode(F.array(watched, "before")).alias(watched))
+            .where(F.col(watched).isNotNull()).distinct())
+
+
 def day_end_plus(date_col: str, days: int):
     """Midnight UTC ``days`` days after the midnight that ends ``date_col``."""
     return F.timestamp_seconds((F.unix_date(F.col(date_col)).cast("long") + 1 + days) * SECONDS_PER_DAY)
@@ -234,6 +255,7 @@ class DailyTotalsStream(GiftStreamJob):
     """
 
     name = "gift_stream_daily_totals"
+    rereads = False
 
     def __init__(self, folder: str, late_days: int = LATE_DAYS):
         super().__init__(folder)
@@ -249,13 +271,12 @@ class DailyTotalsStream(GiftStreamJob):
         late = is_late(self.late_days)
         self._quarantine(lines.filter(late), batch_id)
 
-        part = current_gifts(lines.filter(~late), SUMMARY_COLUMNS)
-        previous = self.ontime.read(spark, part.schema, before=batch_id)
-        left_days = previous.join(part.select(GIFT_KEY), GIFT_KEY, "left_semi").select(DATE)
-        touched = part.select(DATE).unionByName(left_days).distinct()
-        self.ontime.write(combine_current(previous.unionByName(part)), batch_id)
-        current = self.ontime.read(spark, part.schema)
+        previous = self.ontime.read(spark, _current_schema(SUMMARY_COLUMNS), before=batch_id)
+        current = upserted_gifts(previous, lines.filter(~late), DATE)
+        self.ontime.write(current, batch_id)
+        current = self.ontime.read(spark, current.schema)
 
+        touched = touched_values(current, DATE)
         fresh = (current.join(touched, DATE, "left_semi").groupBy(DATE).agg(
             F.count(F.lit(1)).alias("gifts"),
             F.sum(AMOUNT).cast("decimal(28,2)").alias("amount"),

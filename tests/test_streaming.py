@@ -170,3 +170,26 @@ def test_single_file_table_streams(spark, sf001):
     """A table stored as one Parquet file streams as that file alone."""
     got = catalog.new_donor_stream(spark, sf001)
     assert_same_rows(got.toPandas(), duckdb_result(sf001, sql("new_donor_stream")))
+
+
+@pytest.mark.parametrize("job", [gift_stream.DailyTotalsStream])
+def test_batches_are_not_cached(spark, sf001, tmp_path, monkeypatch, job):
+    """A batch can hold most of the table, which then would not fit in memory."""
+    cached = []
+    monkeypatch.setattr(job, "process", lambda self, lines, batch_id: cached.append(lines.storageLevel.useMemory))
+    more = [read_constituents(spark, f"{sf001}/constituents.parquet")] if job is gift_stream.GiftStreamValidation else []
+    job(str(tmp_path), *more).handle(read_gifts(spark, gifts_file(sf001)), 0)
+    assert cached == [False]
+
+
+def test_a_batch_touches_old_and_new_owners(spark):
+    gifts = "GIFT_ID long, CONSTITUENT_ID long, ENTERED_AT timestamp"
+    day = pd.Timestamp("2024-01-01").to_pydatetime()
+    later = pd.Timestamp("2024-01-02").to_pydatetime()
+    previous = spark.createDataFrame([(1, 10, day), (2, 20, day), (3, None, day), (4, 40, day)], gifts)
+    lines = spark.createDataFrame([(1, 11, later), (1, 11, later), (3, 30, later), (4, None, later), (5, 50, later)], gifts)
+    found = gift_stream.upserted_gifts(previous, lines, "CONSTITUENT_ID")
+    assert {(r.GIFT_ID, r.changed, r.before) for r in found.collect()} == {
+        (1, True, 10), (2, False, 20), (3, True, None), (4, True, 40), (5, True, None)}
+    touched = gift_stream.touched_values(found, "CONSTITUENT_ID")
+    assert sorted(r[0] for r in touched.collect()) == [10, 11, 30, 40, 50]
