@@ -276,13 +276,16 @@ class DailyTotalsStream(GiftStreamJob):
         self.ontime.write(current, batch_id)
         current = self.ontime.read(spark, current.schema)
 
-        touched = touched_values(current, DATE)
-        fresh = (current.join(touched, DATE, "left_semi").groupBy(DATE).agg(
-            F.count(F.lit(1)).alias("gifts"),
-            F.sum(AMOUNT).cast("decimal(28,2)").alias("amount"),
-            F.countDistinct(KEY).alias("donors")))
-        kept = self.daily.read(spark, DAILY_SCHEMA, before=batch_id).join(touched, DATE, "left_anti")
-        self.daily.write(kept.unionByName(fresh), batch_id)
+        touched = touched_values(current, DATE).persist()
+        try:
+            fresh = (current.join(F.broadcast(touched), DATE, "left_semi").groupBy(DATE).agg(
+                F.count(F.lit(1)).alias("gifts"),
+                F.sum(AMOUNT).cast("decimal(28,2)").alias("amount"),
+                F.countDistinct(KEY).alias("donors")))
+            kept = self.daily.read(spark, DAILY_SCHEMA, before=batch_id).join(F.broadcast(touched), DATE, "left_anti")
+            self.daily.write(kept.unionByName(fresh), batch_id)
+        finally:
+            touched.unpersist()
         daily = self.daily.read(spark, DAILY_SCHEMA)
 
         watermark = (self.watermark.read(spark, WATERMARK_SCHEMA, before=batch_id)
