@@ -288,9 +288,9 @@ class DailyTotalsStream(GiftStreamJob):
             touched.unpersist()
         daily = self.daily.read(spark, DAILY_SCHEMA)
 
-        watermark = (self.watermark.read(spark, WATERMARK_SCHEMA, before=batch_id)
-                     .unionByName(lines.select(F.col(POSTED).alias("watermark")))
-                     .agg(F.max("watermark")).first()[0])
+        # Every line so far is in one of the two tables, or an earlier one of a gift that is.
+        watermark = (current.select(POSTED).unionByName(self.late_lines(spark).select(POSTED))
+                     .agg(F.max(POSTED)).first()[0])
         self.watermark.write(spark.createDataFrame([(watermark,)], WATERMARK_SCHEMA), batch_id)
 
         emitted = self.closed.read(spark, DAILY_SCHEMA, before=batch_id).select(DATE)
