@@ -202,6 +202,7 @@ class GiftSummaryStream(GiftStreamJob):
     """
 
     name = "gift_stream_summary"
+    rereads = False
 
     def __init__(self, folder: str):
         super().__init__(folder)
@@ -211,20 +212,19 @@ class GiftSummaryStream(GiftStreamJob):
     def update(self, lines: DataFrame, batch_id: int) -> DataFrame:
         """Upsert the summary for one batch; returns the new summary (as written)."""
         spark = lines.sparkSession
-        part = current_gifts(lines, SUMMARY_COLUMNS)
-        previous = self.current.read(spark, part.schema, before=batch_id)
-        replaced_owners = previous.join(part.select(GIFT_KEY), GIFT_KEY, "left_semi").select(KEY)
-        touched = part.select(KEY).unionByName(replaced_owners).filter(F.col(KEY).isNotNull()).distinct()
-
-        current = combine_current(previous.unionByName(part))
+        previous = self.current.read(spark, _current_schema(SUMMARY_COLUMNS), before=batch_id)
+        current = upserted_gifts(previous, lines, KEY)
         self.current.write(current, batch_id)
-        current = self.current.read(spark, part.schema)
+        current = self.current.read(spark, current.schema)
 
-        fresh = summarize_current(current.join(touched, KEY, "left_semi"))
-        kept = (self.summary.read(spark, SUMMARY_SCHEMA, before=batch_id)
-                .join(touched, KEY, "left_anti"))
-        upserted = kept.unionByName(fresh.select(*SUMMARY_SCHEMA.names))
-        self.summary.write(upserted, batch_id)
+        touched = touched_values(current, KEY).persist()
+        try:
+            fresh = summarize_current(current.join(touched, KEY, "left_semi"))
+            kept = (self.summary.read(spark, SUMMARY_SCHEMA, before=batch_id)
+                    .join(touched, KEY, "left_anti"))
+            self.summary.write(kept.unionByName(fresh.select(*SUMMARY_SCHEMA.names)), batch_id)
+        finally:
+            touched.unpersist()
         return self.summary.read(spark, SUMMARY_SCHEMA)
 
     def process(self, lines: DataFrame, batch_id: int) -> None:
@@ -486,6 +486,7 @@ class IncrementalMaster(GiftStreamJob):
     """
 
     name = "rfm_master_incremental"
+    rereads = False
 
     def __init__(self, folder: str, constituents: DataFrame, as_of=DEFAULT_AS_OF):
         super().__init__(folder)
