@@ -443,6 +443,7 @@ class GiftStreamValidation(GiftStreamJob):
     """
 
     name = "gift_stream_validation"
+    rereads = False
 
     def __init__(self, folder: str, constituents: DataFrame, as_of=DEFAULT_AS_OF):
         super().__init__(folder)
