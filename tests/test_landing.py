@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from donorscope import catalog
+from donorscope.plans import validation
 from donorscope.reference import reference_sql
 from donorscope.streaming import gift_stream
 from donorscope.streaming.landing import land_growing_slices, land_in_posting_order
@@ -83,3 +84,12 @@ def test_streams_over_several_slices(spark, sf001, hashed, monkeypatch, query):
     monkeypatch.setattr(catalog, "land_growing_slices", lambda lines, landed: land_growing_slices(lines, landed, first=300))
     got = getattr(catalog, query)(spark, hashed).toPandas()
     assert_same_rows(got, duckdb_result(sf001, reference_sql()[query]))
+
+
+def test_clean_lines_over_several_slices(spark, sf001, hashed, monkeypatch):
+    monkeypatch.setattr(catalog, "land_growing_slices", lambda lines, landed: land_growing_slices(lines, landed, first=300))
+    catalog.constituents_table(spark, sf001).write.mode("overwrite").parquet(f"{hashed}/constituents.parquet")
+    got = catalog.gift_stream_clean_lines(spark, hashed)
+    want = validation.clean_rows(validation.gift_line_problems(catalog.gifts_table(spark, hashed), catalog.constituents_table(spark, sf001)))
+    got = got.select(*want.columns)
+    assert got.count() > 300 and got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
