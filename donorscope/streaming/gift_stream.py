@@ -350,6 +350,7 @@ class NewDonorStream(FirstLineOnce):
     """Each constituent's first posted line (smallest ENTERED_AT, then GIFT_ID), once."""
 
     name = "new_donor_stream"
+    rereads = False
     key = KEY
     columns = [KEY, GIFT_KEY, DATE, AMOUNT, POSTED]
 
