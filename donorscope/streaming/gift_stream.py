@@ -390,6 +390,7 @@ class HourlyPostingCounts(GiftStreamJob):
     """
 
     name = "hourly_posting_counts"
+    rereads = False
 
     def __init__(self, folder: str):
         super().__init__(folder)
