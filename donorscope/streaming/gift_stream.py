@@ -103,8 +103,6 @@ class GiftStreamJob:
     """One streaming job: its output folder, its batch handler and its result."""
 
     name = "gift_stream"
-    #: Whether a batch is read more than once, and so worth keeping in the meantime.
-    rereads = True
 
     def __init__(self, folder: str):
         self.folder = folder.rstrip("/")
@@ -120,15 +118,11 @@ class GiftStreamJob:
         raise NotImplementedError
 
     def handle(self, lines: DataFrame, batch_id: int) -> None:
-        """The ``foreachBatch`` function: the batch is cached if the job reads it more than once."""
-        if not self.rereads:
-            self.process(lines, batch_id)
-            return
-        lines.persist()
-        try:
-            self.process(lines, batch_id)
-        finally:
-            lines.unpersist()
+        """The ``foreachBatch`` function.
+
+        The batch is not cached: it can hold most of a table, and reading it again costs less.
+        """
+        self.process(lines, batch_id)
 
     def start(self, stream: DataFrame, available_now: bool = True,
               processing_time: str | None = None) -> StreamingQuery:
@@ -158,7 +152,6 @@ class CurrentGiftStream(GiftStreamJob):
     """The current gift table: one row per GIFT_ID, latest-entered line, raw line count."""
 
     name = "gift_stream_current"
-    rereads = False
 
     def __init__(self, folder: str):
         super().__init__(folder)
@@ -202,7 +195,6 @@ class GiftSummaryStream(GiftStreamJob):
     """
 
     name = "gift_stream_summary"
-    rereads = False
 
     def __init__(self, folder: str):
         super().__init__(folder)
@@ -255,7 +247,6 @@ class DailyTotalsStream(GiftStreamJob):
     """
 
     name = "gift_stream_daily_totals"
-    rereads = False
 
     def __init__(self, folder: str, late_days: int = LATE_DAYS):
         super().__init__(folder)
@@ -350,7 +341,6 @@ class NewDonorStream(FirstLineOnce):
     """Each constituent's first posted line (smallest ENTERED_AT, then GIFT_ID), once."""
 
     name = "new_donor_stream"
-    rereads = False
     key = KEY
     columns = [KEY, GIFT_KEY, DATE, AMOUNT, POSTED]
 
@@ -390,7 +380,6 @@ class HourlyPostingCounts(GiftStreamJob):
     """
 
     name = "hourly_posting_counts"
-    rereads = False
 
     def __init__(self, folder: str):
         super().__init__(folder)
@@ -445,7 +434,6 @@ class GiftStreamValidation(GiftStreamJob):
     """
 
     name = "gift_stream_validation"
-    rereads = False
 
     def __init__(self, folder: str, constituents: DataFrame, as_of=DEFAULT_AS_OF):
         super().__init__(folder)
@@ -489,7 +477,6 @@ class IncrementalMaster(GiftStreamJob):
     """
 
     name = "rfm_master_incremental"
-    rereads = False
 
     def __init__(self, folder: str, constituents: DataFrame, as_of=DEFAULT_AS_OF):
         super().__init__(folder)

@@ -78,7 +78,7 @@ def test_slices_grow_with_the_lines_before_them(spark, hashed, tmp_path):
 
 
 @pytest.mark.parametrize("query", ["gift_stream_current", "gift_stream_daily_totals", "late_gift_quarantine",
-                                   "gift_stream_summary",
+                                   "gift_stream_summary", "large_gift_alerts",
                                    "new_donor_stream", "hourly_posting_counts"])
 def test_streams_over_several_slices(spark, sf001, hashed, monkeypatch, query):
     monkeypatch.setattr(catalog, "land_growing_slices", lambda lines, landed: land_growing_slices(lines, landed, first=300))

@@ -172,7 +172,9 @@ def test_single_file_table_streams(spark, sf001):
     assert_same_rows(got.toPandas(), duckdb_result(sf001, sql("new_donor_stream")))
 
 
-@pytest.mark.parametrize("job", [gift_stream.DailyTotalsStream, gift_stream.GiftSummaryStream, gift_stream.GiftStreamValidation, gift_stream.NewDonorStream, gift_stream.HourlyPostingCounts])
+@pytest.mark.parametrize("job", [gift_stream.DailyTotalsStream, gift_stream.GiftSummaryStream, gift_stream.NewDonorStream,
+                                 gift_stream.LargeGiftAlerts, gift_stream.HourlyPostingCounts,
+                                 gift_stream.GiftStreamValidation])
 def test_batches_are_not_cached(spark, sf001, tmp_path, monkeypatch, job):
     """A batch can hold most of the table, which then would not fit in memory."""
     cached = []
