@@ -248,6 +248,21 @@ def test_lines_with_several_changed_words_go(spark, tmp_path):
     assert sorted(r.doc_id for r in found) == list(range(1, len(rows), 2))
 
 
+def test_unlike_lines_with_two_long_words_in_common_are_not_compared(spark):
+    draw = random.Random(12)
+    rows = [(i, " ".join(["extraordinarily", "misunderstanding", *("".join(draw.choices("abcdefghij", k=8)) for _ in range(10))]))
+            for i in range(50)]
+    hashed = line_dedup.longest_words(spark.createDataFrame(rows, "id long, content string"), 80)
+    assert line_dedup.shared_keys(hashed).isEmpty()
+
+
+def test_words_at_the_same_place_are_edited_by_letters(spark):
+    pairs = [("one two six", "one two six", 0), ("one two six", "one too sixty", 3), ("one two", "one two six", 4), ("", "abc", 3)]
+    found = (spark.createDataFrame(pairs, "a string, b string, edits int")
+             .select("edits", line_dedup.aligned_edits(F.col("a"), F.col("b")).alias("found")).collect())
+    assert [r.found for r in found] == [r.edits for r in found]
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert not exact_dedup.exact_groups(none).count() and not mixing.mix(none).count()
