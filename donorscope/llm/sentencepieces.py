@@ -28,7 +28,8 @@ SPACE = "▁"
 #: Up to this length, looking through a plain list is the fastest agenda.
 SHORT = 40
 NEVER = float("inf")
-REMEMBERED_LETTERS = 20_000_000
+#: Words of so many letters are remembered in each Python process, which takes about 200 MB.
+REMEMBERED_LETTERS = 8_000_000
 
 
 class Pieces:

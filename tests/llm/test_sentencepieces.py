@@ -1,6 +1,7 @@
 """Merging by an agenda against the sentencepiece library. All texts are made up."""
 
 import random
+import sys
 
 import pytest
 from pyspark.sql import functions as F
@@ -44,3 +45,12 @@ def test_an_answer_unlike_the_library_s_is_an_error():
     pieces.known["▁word"] = (5,)
     with pytest.raises(ValueError, match="otherwise"):
         sentencepieces.encode_batch(pieces, pd.Series(["a word"]))
+
+
+def test_remembered_words_take_little_memory():
+    draw = random.Random(2)
+    with open(sentencepieces.default_file(), "rb") as model:
+        pieces = sentencepieces.Pieces(model.read())
+    pieces.encode(" ".join("".join(draw.choices("aeinorst", k=8)) for _ in range(20_000)))
+    size = sys.getsizeof(pieces.known) + sum(map(sys.getsizeof, [*pieces.known, *pieces.known.values()]))
+    assert size / pieces.remembered * sentencepieces.REMEMBERED_LETTERS < 250_000_000
