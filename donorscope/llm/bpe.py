@@ -22,7 +22,9 @@ import unicodedata
 from array import array
 from pathlib import Path
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -184,6 +186,14 @@ class BpeAutomaton:
             parts.append(ids)
         return b"".join(parts)
 
+    def encode_all(self, texts: pa.Array) -> pa.Array:
+        """The ids of each text as a list; those of all texts lie in one buffer, four bytes each."""
+        ids, ends = bytearray(), [0]
+        for text in texts:
+            ids += self.encode(text.as_py())
+            ends.append(len(ids) // 4)
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(ids, np.int32)))
+
     def decode(self, ids: bytes) -> str:
         """The labels of the tokens, separated by spaces."""
         return " ".join(map(self.labels.__getitem__, memoryview(ids).cast("I")))
@@ -210,9 +220,9 @@ def token_ids(spark: SparkSession, text: Column, file: str | None = None) -> Col
     """
     shared = spark.sparkContext.broadcast(read_vocabulary(file or default_file()))
 
-    @F.pandas_udf("array<int>")
-    def encode(texts: pd.Series) -> pd.Series:
-        return pd.Series([memoryview(shared.value.encode(x)).cast("i").tolist() for x in texts])
+    @F.arrow_udf("array<int>")
+    def encode(texts: pa.Array) -> pa.Array:
+        return shared.value.encode_all(texts)
 
     return encode(text)
 

@@ -3,9 +3,11 @@
 import hashlib
 import random
 import re
+import tracemalloc
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -151,6 +153,18 @@ def test_bpe_matches_the_public_library(docs, texts, spark):
     assert row.tokens == reference.encode("One", add_special_tokens=False).ids
 
 
+def test_token_ids_of_many_texts_take_few_bytes():
+    automaton = bpe.read_vocabulary(bpe.default_file())
+    texts = pa.array(["several plain words of a long text " * 2_000, None, ""] * 20)
+    automaton.encode_all(texts)
+    tracemalloc.start()
+    found = automaton.encode_all(texts)
+    held, _ = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert held < 5 * len(found.flatten())
+    assert found[0] == found[57] and len(found[0]) >= 14_000 and found[1].as_py() == found[2].as_py() == []
+
+
 def test_language_on_held_out_documents(spark, sf01, docs):
     found = language.document_languages(spark, sf01).join(
         spark.read.parquet(f"{sf01}/documents.parquet").select("doc_id", "lang"), "doc_id")
