rolling_12m_donors: count spells of giving instead of twelve rows per donor and month

Symptom: rolling_12m_donors spilled to disk, as each month in which a donor gave became twelve rows before donors were counted.
Evidence: With 3.76 million gift lines (0.08 GB), one stage made 31.5 million rows from 3.2 million, held up to 352 MB in a task and spilled 168 MB.
Fix: A donor's gift now starts a spell that ends after twelve months or at the next month with a gift; spells are counted by start and length, and only these counts are spread over the months.
Effect: at 1 GB of input CPU 1623 -> 401 s, shuffle 4.07 -> 2.15 GB, spill 1.89 -> 0.00 GB, read 0.70 -> 0.70 GB, longest task 89 -> 13 s, peak JVM execution memory of a task 872 -> 436 MB; at 6 GB of input CPU 9099 -> 1617 s, shuffle 25.20 -> 13.15 GB, spill 12.37 -> 0.00 GB, read 4.19 -> 4.19 GB, longest task 234 -> 12 s, peak JVM execution memory of a task 1778 -> 436 MB; with hot keys, at 1 GB of input CPU 1327 -> 376 s, shuffle 3.63 -> 1.98 GB, spill 1.53 -> 0.00 GB, read 0.68 -> 0.68 GB, longest task 74 -> 12 s, peak JVM execution memory of a task 1107 -> 470 MB.

@@ -295,21 +295,25 @@ def _month_index(c):
 def rolling_12m_donors(lines: DataFrame) -> DataFrame:
     """Active donors and amount per month over a trailing twelve-month window.
 
-    Each (donor, month) with a counted gift marks the donor active for that
-    month and the eleven after it: a fixed twelve-fold expansion followed by a
-    distinct count, fully parallel. Monthly amounts roll up over the small
-    per-month table.
+    A gift keeps its donor active for twelve months, or until the month of the
+    donor's next gift, which starts a new spell. So spells of a donor never
+    overlap, and their number per start month and length is a small table, from
+    which all months are counted.
     """
     cur = current_gifts(lines, [CID, DATE, AMOUNT]).filter(is_counted())
-    donor_months = cur.groupBy(CID, _month_index(F.col(DATE)).alias("m")).agg(
+    donor_months = cur.groupBy(CID, _month_index(F.col(DATE)).alias("start")).agg(
         F.sum(AMOUNT).alias("amount"))
-    months = donor_months.groupBy("m").agg(
-        F.count(F.lit(1)).alias("donors_in_month"), F.sum("amount").alias("_amount"))
-    spread = donor_months.select(CID, F.explode(F.sequence(F.col("m"), F.col("m") + 11)).alias("m"))
-    active = spread.groupBy("m").agg(F.count_distinct(CID).alias("active_12m"))
+    following = F.lead("start").over(Window.partitionBy(CID).orderBy("start"))
+    spells = (donor_months.select("start", "amount", F.least(F.lit(12), following - F.col("start")).alias("length"))
+              .groupBy("start", "length").agg(F.count(F.lit(1)).alias("donors"), F.sum("amount").alias("amount")))
+    starting = F.col("m") == F.col("start")
+    months = (spells.withColumn("m", F.explode(F.sequence(F.col("start"), F.col("start") + F.col("length") - 1)))
+              .groupBy("m").agg(F.sum(F.when(starting, F.col("donors"))).alias("donors_in_month"),
+                                F.sum("donors").alias("active_12m"),
+                                F.sum(F.when(starting, F.col("amount"))).alias("_amount"))
+              .filter(F.col("donors_in_month").isNotNull()))
     trailing = Window.orderBy("m").rangeBetween(-11, 0)
-    rolled = months.withColumn("amount_12m", F.sum("_amount").over(trailing))
-    return (rolled.join(active, "m", "left")
+    return (months.withColumn("amount_12m", F.sum("_amount").over(trailing))
             .select(F.format_string("%04d-%02d", F.floor(F.col("m") / 12).cast("int"),
                                     F.pmod(F.col("m"), F.lit(12)) + 1).alias("month"),
                     "donors_in_month", "active_12m", F.col("amount_12m").cast("decimal(28,2)")))
