@@ -25,12 +25,13 @@ def date_and_time(c: str) -> Column:
     return parse_date_text(iso).cast("string")
 
 
-def constituents_merge_clean(constituents: DataFrame, lines: DataFrame) -> DataFrame:
+def constituents_merge_clean(constituents: DataFrame, lines: DataFrame, summary: DataFrame | None = None) -> DataFrame:
     """Constituents with tidy values and the last gift date of their current gift lines.
 
     Columns and rows stay as they are, so the scoring jobs can read the result
     instead of the export; cleaning it again changes nothing. Gift lines reduce
-    to one date per constituent, map-side first, before they meet the table.
+    to one date per constituent, map-side first, before they meet the table. A
+    gift ``summary`` of these lines has the dates already; then they aren't read.
     """
     kind = tidy("CONSTITUENT_TYPE")
     for name in CONSTITUENT_TYPES:
@@ -40,7 +41,10 @@ def constituents_merge_clean(constituents: DataFrame, lines: DataFrame) -> DataF
                "TOTAL_GIFT_AMOUNT": F.when(~F.isnan(amount), amount),
                "FIRST_GIFT_DATE": date_and_time("FIRST_GIFT_DATE"), "LAST_GIFT_DATE": date_and_time("LAST_GIFT_DATE"),
                "LAST_GIFT_DATE_TRANS": F.col("_latest").cast("timestamp_ntz").cast("string")}
-    latest = (current_gifts(lines, [KEY, "GIFT_DATE"]).where(F.col(KEY).isNotNull())
-              .groupBy(KEY).agg(F.max("GIFT_DATE").alias("_latest")))
+    if summary is None:
+        latest = (current_gifts(lines, [KEY, "GIFT_DATE"]).where(F.col(KEY).isNotNull())
+                  .groupBy(KEY).agg(F.max("GIFT_DATE").alias("_latest")))
+    else:
+        latest = summary.select(KEY, F.col("MOST_RECENT_GIFT").alias("_latest"))
     return constituents.join(latest, KEY, "left").select(
         *[cleaned.get(c, F.col(f"`{c}`")).alias(c) for c in constituents.columns])

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from donorscope import catalog
 from donorscope.plans import refresh
+from donorscope.plans.cleaning import constituents_merge_clean
 from donorscope.plans.merging import merged_constituents, moved_gifts
 from donorscope.plans.suggestions import fund_suggestions
-from donorscope.sources.sinks import latest_version, published
+from donorscope.sources.sinks import Version, latest_version, published
 from donorscope.sources.tables import CONSTITUENTS_SCHEMA
 
 
@@ -68,6 +69,23 @@ def test_refresh_publishes_all_or_nothing(spark, sf01, tmp_path, monkeypatch):
     assert latest_version(spark, output) == before
 
 
+def test_refresh_reads_the_good_gifts_once(spark, sf01, tmp_path, monkeypatch):
+    """Dates and counts of the good gifts come from their summary, and give the same constituents."""
+    inputs, write = {}, Version.write
+
+    def recorded(version, name, df):
+        inputs[name] = {file.split("/")[-2] for file in df.inputFiles()}
+        return write(version, name, df)
+
+    monkeypatch.setattr(Version, "write", recorded)
+    output = str(tmp_path / "file")
+    catalog.donor_file_refresh(spark, sf01, output=output)
+    assert [name for name, tables in inputs.items() if "gifts" in tables] == ["gift_summary"]
+    assert inputs["report"] == {"gift_summary", "quarantine", "segment_size_report"}
+    from_lines = constituents_merge_clean(catalog.constituents_table(spark, sf01), published(spark, output, "gifts"))
+    assert Counter(map(str, from_lines.collect())) == Counter(map(str, published(spark, output, "constituents").collect()))
+
+
 def test_suggestions_follow_shared_donors(spark, sf01):
     """Made-up donors of whom those of fund A also support B, while C is the most popular fund."""
     day, rows = dt.date(2024, 5, 1), []
