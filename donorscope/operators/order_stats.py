@@ -10,6 +10,7 @@ and the selected values reach the driver.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
@@ -29,15 +30,17 @@ class Hit:
     tie_break: object = None
 
 
-def order_statistics(frame: DataFrame, positions: dict[int, list[int]], *,
+def order_statistics(frame: DataFrame, positions: dict[int, list[int] | Callable[[int], list[int]]], *,
                      num_partitions: int | None = None) -> dict[int, dict[int, Hit]]:
     """Exact values at 0-based sorted ``positions`` of column ``v`` per group ``g``.
 
     ``frame`` has an integer column ``g`` (the group, e.g. the metric) and an
     orderable, non-null column ``v``. An optional column ``v2`` breaks ties in
-    ``v`` (the order becomes ``(v, v2)``). Returns ``{g: {position: Hit}}``.
+    ``v`` (the order becomes ``(v, v2)``). Positions that depend on the size of a
+    group are given as a function of it, so that nobody has to count the rows
+    before. Returns ``{g: {position: Hit}}``.
     """
-    positions = {g: sorted(set(int(p) for p in ps)) for g, ps in positions.items() if ps}
+    positions = {g: ps for g, ps in positions.items() if ps}
     if not positions:
         return {}
     spark = frame.sparkSession
@@ -50,6 +53,10 @@ def order_statistics(frame: DataFrame, positions: dict[int, list[int]], *,
               .withColumn("part", F.spark_partition_id()).checkpoint(eager=True))
 
     totals = placed.groupBy("g", "part").agg(F.sum("c").alias("c")).orderBy("g", "part").collect()
+    sizes = dict.fromkeys(positions, 0)
+    for g, _, size in totals:
+        sizes[g] += size
+    positions = {g: sorted({int(p) for p in (ps(sizes[g]) if callable(ps) else ps)}) for g, ps in positions.items()}
     wanted, before = [], dict.fromkeys(positions, 0)
     for g, part, size in totals:
         start = before[g]
@@ -58,7 +65,7 @@ def order_statistics(frame: DataFrame, positions: dict[int, list[int]], *,
             wanted.append((g, part, start, inside))
         before[g] = start + size
     for g, ps in positions.items():
-        if ps[0] < 0 or ps[-1] >= before[g]:
+        if ps and (ps[0] < 0 or ps[-1] >= before[g]):
             raise IndexError(f"positions {ps} out of range for {before[g]} values in group {g}")
 
     chosen = spark.createDataFrame(wanted, "g int, part int, start bigint, wanted array<bigint>")

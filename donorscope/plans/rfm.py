@@ -10,7 +10,7 @@ plain comparisons against literals, fused into the scan-and-join stage.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -64,26 +64,35 @@ class RfmCuts:
     monetary: QuintileCut
 
 
+def inner_positions(n: int) -> list[int]:
+    """Sorted positions just below the four inner quintile edges of ``n`` values."""
+    return [fl for _, fl, _ in edge_positions(n)[1:QUINTILES]]
+
+
+def edges_of_two_or_more(problem: str) -> Callable[[int], list[int]]:
+    """``needed_positions``, but fewer than two values fail with ``problem``."""
+    def positions(n: int) -> list[int]:
+        if n < 2:
+            raise ScoringError(f"{problem}, found {n}")
+        return needed_positions(n)
+    return positions
+
+
 def compute_cuts(population: DataFrame, *, allow_repeated_edges: bool = False,
                  num_partitions: int | None = None) -> RfmCuts:
     """Exact quintile order statistics of recency, gift count and amount.
 
     All three, the key tie-break of the frequency order included, are resolved
-    in one batched selection over one pass of the population.
+    in one batched selection over one pass of the population, which also counts it.
     Fails like the exported scores do: with fewer than two donors, or when two
     quintile edges of recency or amount coincide (unless ``allow_repeated_edges``,
     which leaves the affected bins empty instead).
     """
-    sizes = population.agg(F.count(F.lit(1)).alias("n"),
-                           F.count(SCORED_AMOUNT).alias("n_m")).first()
-    n, n_m = int(sizes["n"]), int(sizes["n_m"])
-    if n < 2:
-        raise ScoringError(f"quintile scores need at least two scored donors, found {n}")
-    if n_m < 2:
-        raise ScoringError(f"monetary quintiles need at least two donor amounts, found {n_m}")
-    inner = [fl for _, fl, _ in edge_positions(n)[1:QUINTILES]]
-    positions = {0: needed_positions(n), 1: inner, 2: needed_positions(n_m)}
-    hits = order_statistics(_metric_values(population), positions, num_partitions=num_partitions)
+    hits = order_statistics(_metric_values(population), {
+        0: edges_of_two_or_more("quintile scores need at least two scored donors"), 1: inner_positions,
+        2: edges_of_two_or_more("monetary quintiles need at least two donor amounts")}, num_partitions=num_partitions)
+    # The last edge is the largest value: all values are below it or equal to it.
+    n, n_m = (max(h.below + h.count for h in hits[g].values()) for g in (0, 2))
     fvalues = {p: (int(h.value), h.tie_break) for p, h in hits[1].items()}
     recency = QuintileCut(n, {p: (h.value,) for p, h in hits[0].items()})
     monetary = QuintileCut(n_m, {p: (h.value,) for p, h in hits[2].items()})

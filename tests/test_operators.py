@@ -33,6 +33,19 @@ def test_order_statistics_equal_sorting(spark, seed, num_partitions):
             assert hit.count == vs.count(ordered[p])
 
 
+def test_positions_can_depend_on_the_size_of_a_group(spark):
+    frame = spark.createDataFrame([(g, float(v)) for g, n in ((0, 7), (1, 40)) for v in range(n)] + [(0, 6.0)], "g int, v double")
+    sizes = []
+
+    def last(n):
+        sizes.append(n)
+        return [n - 1] if n else []
+
+    hits = order_statistics(frame, {0: last, 1: last, 2: last, 3: []})
+    assert sizes == [8, 40, 0] and hits[2] == {}
+    assert hits[0][7].below + hits[0][7].count == 8 and hits[1][39].value == 39.0
+
+
 @pytest.mark.parametrize("num_partitions", [1, 25])
 def test_lexicographic_order_statistics(spark, num_partitions):
     rng = random.Random(7)
